@@ -309,3 +309,34 @@ def collect_post_archive(spark: SparkSession, data_dir: str, output_dir: str | N
     """Archive keyword posts until more than ``limit`` are archived; the crossing batch is kept whole."""
     root = _root(spark, output_dir, "collect_post_archive")
     return _archive_rounds(spark, data_dir, root, parts, [None], limit=limit, name="collect_post_archive")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+# The windowed hashtag results stated directly over the ``posts`` table: each occurrence is
+# placed in the ten 5-minute windows, starting on 30-second marks, that contain its arrival.
+
+def _window_occurrences() -> str:
+    from feedlens.plans.posts import KEYWORD_FILTER_POSTS
+
+    return f"""
+SELECT to_timestamp(floor(epoch(received_at) / 30) * 30 - k * 30) AS window_start, tag
+FROM (SELECT received_at, parts[i] AS tag
+      FROM (SELECT received_at, string_split(text, ' ') AS parts
+            FROM ({KEYWORD_FILTER_POSTS}) WHERE text IS NOT NULL) p,
+           LATERAL (SELECT unnest(generate_series(1, len(p.parts))) AS i)
+      WHERE starts_with(parts[i], '#')) o,
+     range(10) r(k)
+"""
+
+
+SLIDING_HASHTAG_COUNTS = f"""
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, tag, count(*) AS occurrences
+FROM ({_window_occurrences()}) GROUP BY window_start, tag
+"""
+
+TRENDING_HASHTAGS = f"""
+SELECT window_start, window_end, tag, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY occurrences DESC, tag) AS r
+  FROM ({SLIDING_HASHTAG_COUNTS}))
+WHERE r <= 10
+"""
