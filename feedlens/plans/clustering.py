@@ -56,3 +56,49 @@ def cluster_kept_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters trained on, and assigned to, posts that mention a tracked keyword."""
     kept = post_ops.keyword_filter(_posts(spark, data_dir))
     return ml.assign(ml.train(kept), kept)
+
+
+def schema_rows(spark: SparkSession, schema) -> DataFrame:
+    """(path, type, nullable) for every field of a nested schema, arrays marked ``[]``."""
+    from pyspark.sql import types as T
+
+    rows = []
+
+    def walk(prefix: str, dtype, nullable: bool) -> None:
+        if prefix:
+            name = dtype.simpleString() if not isinstance(dtype, (T.StructType, T.ArrayType)) else (
+                "struct" if isinstance(dtype, T.StructType) else "array")
+            rows.append((prefix, name, nullable))
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                walk(f"{prefix}.{f.name}" if prefix else f.name, f.dataType, f.nullable)
+        elif isinstance(dtype, T.ArrayType):
+            walk(f"{prefix}[]", dtype.elementType, dtype.containsNull)
+
+    walk("", schema, False)
+    return spark.createDataFrame(rows, "path STRING, type STRING, nullable BOOLEAN")
+
+
+def profile_and_cluster_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Collect the keyword archive, then profile and cluster it as a later job would.
+
+    The archive (JSON lines, one folder per micro-batch, stopped past 10,000 posts) is loaded
+    with its schema inferred over the whole corpus and exposed as the ``posts_archive`` view.
+    Written under ``output_dir``: ``schema`` (path, type, nullable), ``preview`` (language,
+    author name and text of the first hundred posts by id), ``top_languages`` (the fifty
+    languages with most posts), ``model`` (featuriser and five centres) and ``examples``.
+    Returns the examples: the first hundred posts by id with their cluster, by cluster.
+    """
+    from feedlens.plans.streams import collect_post_archive
+
+    root = (output_dir or new_run_dir(spark, "profile_and_cluster_posts")).rstrip("/")
+    collect_post_archive(spark, data_dir, output_dir=f"{root}/collect")
+    archive = spark.read.json(f"{root}/collect/archive/archive").drop("batch_id")
+    archive.createOrReplaceTempView("posts_archive")
+    schema_rows(spark, archive.schema).write.mode("errorifexists").parquet(f"{root}/schema")
+    post_ops.post_preview(archive).write.mode("errorifexists").parquet(f"{root}/preview")
+    post_ops.top_languages(archive).write.mode("errorifexists").parquet(f"{root}/top_languages")
+    model = ml.train(archive)
+    ml.save_model(model, f"{root}/model")
+    ml.examples(model, archive).write.mode("errorifexists").parquet(f"{root}/examples")
+    return spark.read.parquet(f"{root}/examples").orderBy("cluster", "id")
