@@ -106,3 +106,28 @@ def keyword_mention_counts(posts: DataFrame, keywords: Sequence[str] = DEFAULT_K
     row = posts.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"k{i}").alias("posts")) for i, k in enumerate(names)])
     return row.select(F.explode(pairs).alias("p")).select("p.keyword", "p.posts")
+
+
+# Upper bounds, in seconds, of the arrival-delay buckets; the last bucket is open.
+DELAY_BUCKETS = (0, 30, 60, 300, 900, 2400, 3600)
+
+
+def arrival_delays(df: DataFrame, event_time: str, arrival_time: str) -> DataFrame:
+    """Rows per bucket of arrival delay (arrival minus event time), to size a watermark.
+
+    ``upper_seconds`` is the bucket's inclusive upper bound (null for the open last bucket,
+    or when the event time is unknown, then with a null ``delay`` flag); ``rows`` counts rows
+    and ``share`` is their fraction of all rows. A negative delay falls in the first bucket.
+    """
+    delay = F.unix_micros(F.col(arrival_time)) - F.unix_micros(F.col(event_time))
+    bucket = F.lit(None).cast("int")
+    for upper in reversed(DELAY_BUCKETS):
+        bucket = F.when(delay <= F.lit(upper * 1_000_000), F.lit(upper)).otherwise(bucket)
+    counted = df.select(bucket.alias("upper_seconds"), delay.isNull().alias("unknown")).groupBy(
+        "upper_seconds", "unknown"
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    total = Window.partitionBy()
+    return counted.select(
+        "upper_seconds", "unknown", "rows",
+        (F.col("rows") / F.sum("rows").over(total)).alias("share"),
+    )

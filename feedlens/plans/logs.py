@@ -301,3 +301,21 @@ UNION ALL SELECT * FROM (SELECT 'frequent_client', ip_address, count(*) FROM v G
 UNION ALL SELECT * FROM (SELECT 'top_endpoint', endpoint, count(*) AS n FROM v GROUP BY endpoint
                          ORDER BY n DESC, endpoint LIMIT 10)
 """
+
+
+def log_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines per bucket of shipping delay (arrived_at minus the time written in the line).
+
+    One pass over the lines: the time field is extracted next to ``arrived_at``, no join.
+    """
+    from pyspark.sql import functions as F
+
+    from feedlens.functions.logtime import log_time_utc
+    from feedlens.operators.posts import arrival_delays
+
+    value = F.col("value")
+    written = log_time_utc(logline.field_exprs(value)["date_time"])
+    timed = access_lines(spark, data_dir).where(logline.is_valid_line(value)).select(
+        written.alias("written_at"), "arrived_at"
+    )
+    return arrival_delays(timed, "written_at", "arrived_at")

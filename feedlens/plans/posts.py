@@ -153,3 +153,19 @@ FROM (SELECT DISTINCT screenName FROM user_list WHERE screenName IS NOT NULL) h
 LEFT JOIN posts p ON h.screenName = p.user.screenName
 GROUP BY h.screenName
 """
+
+
+def post_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per bucket of delivery delay (received_at minus created_at)."""
+    return ops.arrival_delays(_posts(spark, data_dir), "created_at", "received_at")
+
+
+POST_ARRIVAL_DELAYS = """
+WITH d AS (SELECT epoch_us(received_at) - epoch_us(created_at) AS us FROM posts),
+b AS (SELECT CASE WHEN us <= 0 THEN 0 WHEN us <= 30e6 THEN 30 WHEN us <= 60e6 THEN 60
+                  WHEN us <= 300e6 THEN 300 WHEN us <= 900e6 THEN 900 WHEN us <= 2400e6 THEN 2400
+                  WHEN us <= 3600e6 THEN 3600 END AS upper_seconds, us IS NULL AS unknown FROM d)
+SELECT CAST(upper_seconds AS INTEGER) AS upper_seconds, unknown, count(*) AS rows,
+       count(*) / sum(count(*)) OVER () AS share
+FROM b GROUP BY upper_seconds, unknown
+"""
