@@ -122,3 +122,15 @@ def test_export_then_parse_is_identity(spark, fields, code, size):
     back = logs.parse_access_log(exported).collect()
     assert [tuple(r) for r in back] == [record]
     assert FIELD_NAMES == tuple(typed.columns[1:])
+
+
+def test_strict_job_fails_and_writes_no_rows(spark, odd_dir, tmp_path):
+    import os
+
+    from feedlens.plans import logs as log_jobs
+
+    out = tmp_path / "strict"
+    with pytest.raises(Exception, match="invalid access-log line"):
+        log_jobs.strict_log_parse(spark, odd_dir, output_dir=str(out))
+    written = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
+    assert written == []
