@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows the user list is not broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# The user list is broadcast only when it has at most this many rows and this many bytes
+# of text; the check reads at most BROADCAST_MAX_ROWS + 1 rows.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; the check reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is proven small: at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Bytes are the UTF-8 lengths of the string columns plus 8 per other column and row, an
+    upper estimate of what the broadcast relation holds beyond its per-row overhead.
+    """
+    from pyspark.sql import types as T
+
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum(sizes[1:], sizes[0]) + F.lit(16) if sizes else F.lit(16)
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
 def users_with_posts(users: DataFrame, posts: DataFrame, broadcast_users: bool | None = None) -> DataFrame:

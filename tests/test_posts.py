@@ -130,3 +130,10 @@ def test_keyword_plan_has_no_python(spark):
     df = make_posts(spark, [(1, "bmw", "en", "n", "h")])
     plan = ops.hashtag_totals(ops.keyword_filter(df))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    users = spark.createDataFrame([(f"user{i}", "x" * 100) for i in range(50)], USER_LIST_SCHEMA)
+    assert joins.fits_broadcast(users)
+    assert not joins.fits_broadcast(users, max_rows=49)
+    assert not joins.fits_broadcast(users, max_bytes=1000)
