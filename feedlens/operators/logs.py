@@ -205,6 +205,45 @@ def requests_per_minute(typed: DataFrame) -> DataFrame:
     )
 
 
+def status_class_counts(typed: DataFrame) -> DataFrame:
+    """Requests and bytes per UTC minute of request time and per status class.
+
+    The class is the first digit of the response code followed by ``xx`` (``2xx`` for
+    200 to 299). Lines whose written time cannot be read are left out, as in
+    ``requests_per_minute``, so the classes of a minute add up to its request count.
+    """
+    instant = log_time_utc(F.col("date_time"))
+    status_class = F.concat(F.expr("response_code div 100").cast("string"), F.lit("xx"))
+    return (
+        typed.select(instant.alias("t"), status_class.alias("status_class"), "content_size")
+        .where(F.col("t").isNotNull())
+        .groupBy(F.date_trunc("minute", "t").alias("minute_start"), "status_class")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_size"))
+    )
+
+
+def endpoint_path(endpoint: Column) -> Column:
+    """The request target without its query string: the text before the first ``?``."""
+    return F.substring_index(endpoint, "?", 1)
+
+
+def endpoint_path_counts(typed: DataFrame) -> DataFrame:
+    """Requests, bytes and distinct raw targets per endpoint path (query string removed).
+
+    Two aggregates instead of a distinct count: the first collapses lines to one row per
+    raw target (map-side combined, so a hot target costs one row per partition), the second
+    folds targets into their path and counts them.
+    """
+    per_target = typed.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_size")
+    )
+    return per_target.groupBy(endpoint_path(F.col("endpoint")).alias("path")).agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("total_size").cast("bigint").alias("total_size"),
+        F.count(F.lit(1)).alias("targets"),
+    )
+
+
 # --- the combined report ----------------------------------------------------------------
 
 REPORT_COLUMNS = ("report", "item", "value")

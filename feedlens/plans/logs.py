@@ -139,6 +139,14 @@ def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.requests_per_minute(typed_log(spark, data_dir))
 
 
+def status_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.status_class_counts(typed_log(spark, data_dir))
+
+
+def endpoint_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.endpoint_path_counts(typed_log(spark, data_dir))
+
+
 def batch_log_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the log once, quarantine invalid lines, and write the four reports.
 
@@ -285,6 +293,33 @@ WHERE ip_address IN (SELECT ip_address FROM f)
 GROUP BY ip_address, endpoint
 """
 
+# Log time: day/Mon/year:h:mm:ss, one whitespace, zone offset; anything else is left out.
+_LOG_TIME_SHAPE_RE2 = rf"^[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}{_WS}[+\-][0-9]{{4}}$"
+
+TIMED_LINES_SQL = f"""
+SELECT *, CASE WHEN regexp_matches(date_time, '{_LOG_TIME_SHAPE_RE2}')
+               THEN CAST(try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) END AS t
+FROM ({VALID_LINES_SQL})
+"""
+
+REQUESTS_PER_MINUTE = f"""
+SELECT date_trunc('minute', t) AS minute_start, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS total_size
+FROM ({TIMED_LINES_SQL}) WHERE t IS NOT NULL GROUP BY 1
+"""
+
+STATUS_CLASS_COUNTS = f"""
+SELECT date_trunc('minute', t) AS minute_start, CAST(response_code // 100 AS VARCHAR) || 'xx' AS status_class,
+       count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS total_size
+FROM ({TIMED_LINES_SQL}) WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+ENDPOINT_PATH_COUNTS = f"""
+SELECT split_part(endpoint, '?', 1) AS path, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS total_size, count(DISTINCT endpoint) AS targets
+FROM ({VALID_LINES_SQL}) GROUP BY 1
+"""
+
 BATCH_LOG_REPORT = f"""
 WITH v AS ({VALID_LINES_SQL}),
      s AS (SELECT count(*) AS c, CAST(sum(content_size) AS BIGINT) AS t,

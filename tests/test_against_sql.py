@@ -24,6 +24,11 @@ CASES = {
     "top_endpoints": (log_jobs.top_endpoints, log_jobs.TOP_ENDPOINTS),
     "size_stats_per_code": (log_jobs.size_stats_per_code, log_jobs.SIZE_STATS_PER_CODE),
     "frequent_client_endpoints": (log_jobs.frequent_client_endpoints, log_jobs.FREQUENT_CLIENT_ENDPOINTS),
+    "bytes_per_endpoint": (log_jobs.bytes_per_endpoint, log_jobs.BYTES_PER_ENDPOINT),
+    "error_endpoints": (log_jobs.error_endpoints, log_jobs.ERROR_ENDPOINTS),
+    "requests_per_minute": (log_jobs.requests_per_minute, log_jobs.REQUESTS_PER_MINUTE),
+    "status_class_counts": (log_jobs.status_class_counts, log_jobs.STATUS_CLASS_COUNTS),
+    "endpoint_path_counts": (log_jobs.endpoint_path_counts, log_jobs.ENDPOINT_PATH_COUNTS),
     "export_access_log": (log_jobs.export_access_log, log_jobs.EXPORTED_LOG_LINES),
     "batch_log_report": (log_jobs.batch_log_report, log_jobs.BATCH_LOG_REPORT),
     "keyword_filter_posts": (post_jobs.keyword_filter_posts, post_jobs.KEYWORD_FILTER_POSTS),

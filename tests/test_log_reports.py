@@ -110,3 +110,18 @@ def test_keyed_counts_sum_to_row_count(report_input):
 def test_top_endpoints_plan_is_a_top_k_not_a_sort(report_input):
     plan = logs.top_endpoints(report_input)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_status_class_counts_split_each_minute(spark):
+    df = typed_rows(spark, [("x", "/", 200, 5), ("y", "/", 204, 7), ("z", "/", 503, 1), ("w", "/", 99, 2)])
+    df = df.withColumn("date_time", F.when(df.line_id == 3, "not a time").otherwise("14/May/2026:9:00:59 +0000"))
+    got = sorted_rows(logs.status_class_counts(df))
+    minute = dt.datetime(2026, 5, 14, 9, 0)
+    assert got == [(minute, "2xx", 2, 12), (minute, "5xx", 1, 1)]
+
+
+def test_endpoint_path_counts_drop_the_query_string(spark):
+    rows = [("x", "/a?x=1", 200, 1), ("x", "/a?x=2", 200, 2), ("x", "/a", 200, 4), ("x", "/a?x=1", 200, 8),
+            ("x", "?only", 200, 16), ("x", "/b?x=1?y=2", 200, 32)]
+    got = sorted_rows(logs.endpoint_path_counts(typed_rows(spark, rows)))
+    assert got == [("", 1, 16, 1), ("/a", 4, 15, 3), ("/b", 1, 32, 1)]
