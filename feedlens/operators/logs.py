@@ -289,24 +289,37 @@ def endpoint_report_rows(top: DataFrame) -> DataFrame:
     )
 
 
-def log_report(typed: DataFrame) -> DataFrame:
-    """The four reports in (report, item, value) form from one scan of the typed table.
+TOTALS_GROUPS = {"code": 3, "client": 5, "endpoint": 6}
+
+
+def report_totals(typed: DataFrame) -> DataFrame:
+    """Per-code, per-client and per-endpoint size statistics in one grouping-sets aggregate.
 
-    One grouping-sets aggregate computes the global statistics and the per-code, per-client
-    and per-endpoint counts together; the four capped selections below all read that one
-    aggregate, whose shuffle Spark reuses.
+    One scan, one expand and one shuffle of the typed table. ``gid`` tells the grouping set
+    of a row (see ``TOTALS_GROUPS``): its bits are response_code 4, ip_address 2 and
+    endpoint 1, a set bit meaning the row is not grouped by that column. The result has one
+    row per distinct key, far fewer rows than the log.
     """
-    g = typed.groupingSets(
+    return typed.groupingSets(
         [["response_code"], ["ip_address"], ["endpoint"]],
         "response_code", "ip_address", "endpoint",
     ).agg(
         *_size_aggs(),
         F.grouping_id("response_code", "ip_address", "endpoint").alias("gid"),
     )
-    # grouping_id bits: response_code 4, ip_address 2, endpoint 1 (1 = not grouped by it)
-    codes = g.where(F.col("gid") == 3)
-    clients = g.where(F.col("gid") == 5).select("ip_address", "requests")
-    endpoints = g.where(F.col("gid") == 6).select("endpoint", "requests")
+
+
+def select_reports(totals: DataFrame) -> DataFrame:
+    """The four reports in (report, item, value) form from a ``report_totals`` table.
+
+    Catalyst pushes each selection's ``gid`` filter below an aggregate, so each selection
+    over an unwritten ``report_totals`` plan would aggregate the log again (a cached plan
+    is not matched once ``unionByName`` re-instances it); jobs therefore write the totals
+    and select from the written table.
+    """
+    codes = totals.where(F.col("gid") == TOTALS_GROUPS["code"])
+    clients = totals.where(F.col("gid") == TOTALS_GROUPS["client"]).select("ip_address", "requests")
+    endpoints = totals.where(F.col("gid") == TOTALS_GROUPS["endpoint"]).select("endpoint", "requests")
     # Global statistics re-aggregated from the per-code rows: at most 1000 rows, and one
     # row with count 0 even when there is no valid line.
     overall = _with_average(
@@ -323,3 +336,12 @@ def log_report(typed: DataFrame) -> DataFrame:
         .unionByName(client_report_rows(frequent_clients(clients, keep_counts=True)))
         .unionByName(endpoint_report_rows(top_by_count(endpoints, "endpoint")))
     )
+
+
+def log_report(typed: DataFrame) -> DataFrame:
+    """The four reports in (report, item, value) form, as one lazy DataFrame.
+
+    Convenient for small inputs and tests; the batch job (``run_log_report``) writes
+    ``report_totals`` first so the log is aggregated once.
+    """
+    return select_reports(report_totals(typed))

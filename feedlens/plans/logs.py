@@ -29,6 +29,20 @@ PARSED_SCHEMA = T.StructType(
     ]
 )
 
+# Schema of the per-key totals the batch report selects from.
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("response_code", T.IntegerType()),
+        T.StructField("ip_address", T.StringType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("total_size", T.LongType()),
+        T.StructField("min_size", T.LongType()),
+        T.StructField("max_size", T.LongType()),
+        T.StructField("gid", T.LongType()),
+    ]
+)
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType()),
@@ -151,8 +165,9 @@ def batch_log_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """Parse the log once, quarantine invalid lines, and write the four reports.
 
     Outputs under ``output_dir``: ``parsed/status=valid`` (typed table),
-    ``parsed/status=rejected`` (quarantine) and ``reports/report=<name>`` (one table per
-    report). Returns the report rows.
+    ``parsed/status=rejected`` (quarantine), ``totals`` (size statistics per code, client
+    and endpoint from one aggregate) and ``reports/report=<name>`` (one table per report).
+    Returns the report rows.
     """
     return run_log_report(access_lines(spark, data_dir), output_dir or new_run_dir(spark, "batch_log_report"))
 
@@ -161,8 +176,13 @@ def run_log_report(lines: DataFrame, output_dir: str) -> DataFrame:
     """The batch report job over any DataFrame of (line_id, arrived_at, value) lines."""
     spark = lines.sparkSession
     typed, _ = parse_and_quarantine(lines, output_dir)
+    # The per-key totals are far smaller than the log. Written once, the four selections
+    # read them instead of each aggregating the typed table again.
+    totals_path = f"{output_dir}/totals"
+    logs.report_totals(typed).write.mode("errorifexists").parquet(totals_path)
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
     path = f"{output_dir}/reports"
-    logs.log_report(typed).write.mode("errorifexists").partitionBy("report").parquet(path)
+    logs.select_reports(totals).write.mode("errorifexists").partitionBy("report").parquet(path)
     return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*logs.REPORT_COLUMNS)
 
 
