@@ -177,10 +177,11 @@ def error_endpoints(typed: DataFrame, n: int = TOP_ENDPOINTS) -> DataFrame:
 def frequent_client_endpoints(typed: DataFrame, threshold: int = FREQUENT_THRESHOLD) -> DataFrame:
     """Requests per endpoint of every client with more than ``threshold`` requests.
 
-    Counts are pre-aggregated by (client, endpoint) first, so a hot client contributes one
-    row per distinct endpoint, not per request. The client totals are derived from that same
-    aggregate (its shuffle is reused), and the semi-join lets adaptive execution broadcast the
-    frequent-client side only when it is measured to be small, or split a skewed partition.
+    The client totals come from counts pre-aggregated by (client, endpoint), so a hot client
+    sends one row per distinct endpoint, not per request, to the client shuffle. Catalyst
+    moves the semi-join below the pair aggregate: the log's lines are cut to frequent clients
+    before the pair shuffle, with the frequent set broadcast when adaptive execution
+    measures it small, otherwise a shuffled join whose skewed partitions it splits.
     """
     pairs = typed.groupBy("ip_address", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
     frequent = (
