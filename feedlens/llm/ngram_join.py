@@ -62,7 +62,7 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
 
     def split(batches):
         for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
+            for part in text_slices(batch, "text"):
                 sets = list(_shingle_sets(part.column("text"), size))
                 cells = np.concatenate(sets or [np.zeros(0, np.uint64)]) >> np.uint64(64 - _CELL_BITS)
                 cells = np.sort(cells.astype(np.uint32))
@@ -112,7 +112,9 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
 def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, its set's fingerprint ``set_id`` and size ``n``.
 
-    ``prefix`` and ``shingles`` are null where no other document can reach the similarity.
+    ``common`` counts the shingles that may occur elsewhere, and ``central`` is their mean level of
+    document counts. ``prefix`` and ``shingles`` are null where no other document can reach the
+    similarity.
     """
     levels = docs.sparkSession.sparkContext.broadcast(_document_counts(docs, size))
 
@@ -121,13 +123,15 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
         shift = np.uint64(64 - _SLOT_BITS)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                ids, sizes, prefixes, sets, sent = [], [], [], [], set()
+                ids, sizes, commons, centrals, prefixes, sets, sent = [], [], [], [], [], [], set()
                 for row in _shingle_sets(part.column("text"), size):
                     n = len(row)
                     ids.append(int((mix(row).sum(dtype=np.uint64) + np.uint64(n)).view(np.int64)) if n else None)
                     sizes.append(n)
                     length = n - -(-percent * n // 100) + 1
                     level = table[row >> shift]
+                    commons.append(np.count_nonzero(level))
+                    centrals.append(level.mean() if n else 0.0)
                     if n == 0 or ids[-1] in sent or np.count_nonzero(level == 0) >= length:
                         prefixes.append(None)
                         sets.append(None)
@@ -138,12 +142,12 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
                     sets.append(row.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
-                    ["doc_id", "set_id", "n", "prefix", "shingles"])
+                     pa.array(commons, pa.int64()), pa.array(centrals, pa.float64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
+                    ["doc_id", "set_id", "n", "common", "central", "prefix", "shingles"])
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return stored(kept.mapInArrow(
-        describe, "doc_id long, set_id long, n long, prefix array<long>, shingles array<long>"), "shingles")
+        describe, "doc_id long, set_id long, n long, common long, central double, prefix array<long>, shingles array<long>"), "shingles")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,24 +175,33 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     """
     described = shingle_sets(docs, size, percent)
     sets = stored(described.where("shingles is not null").dropDuplicates(["set_id"]).select(
-        "set_id", "n", "prefix", "shingles"), "sets")
-    tokens = sets.select("set_id", "n", F.explode("prefix").alias("token"))
-    fits = lambda x, y: f"100 * least({x}, {y}) >= {percent} * greatest({x}, {y})"
+        "set_id", "n", "common", "central", "prefix", "shingles"), "sets")
+    tokens = sets.select("set_id", "n", "common", "central", F.posexplode("prefix").alias("at", "token"))
+
+    def fits(x: str, y: str) -> str:
+        """Whether two sets that share a shingle at these places of the order can be similar."""
+        x, y = ({c: f"{side}.{c}" for c in ("n", "common", "at")} for side in (x, y))
+        before, after = (f"least({x['at']}, {y['at']})", f"least({x['common']} - {x['at']}, {y['common']} - {y['at']})")
+        return f"{100 + percent} * ({before} + {after}) >= {percent} * ({x['n']} + {y['n']})"
 
     centres = tokens.groupBy("token").agg(
-        F.min(F.struct("set_id", "n")).alias("centre"), F.max("set_id").alias("last")).where("last != centre.set_id")
-    near = stored(tokens.join(centres, "token").where("set_id != centre.set_id").where(fits("n", "centre.n"))
-                  .select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
+        F.max(F.struct("central", "set_id", "n", "common", "at")).alias("centre"), F.count("*").alias("sets")).where("sets > 1")
+    near = stored(tokens.alias("own").join(centres, "token").where("own.set_id != centre.set_id").where(fits("own", "centre"))
+                  .select(F.least("centre.set_id", "own.set_id").alias("a"), F.greatest("centre.set_id", "own.set_id").alias("b"))
+                  .distinct(), "pairs")
     links = stored(_verified(near, sets, percent), "similar")
 
     groups = components(links)
     labelled = tokens.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
-    mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    # tokens of the very same sets give the same pairs, so one of them is enough
+    mixed = labelled.groupBy("token").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("sets"),
+        F.bit_xor(F.xxhash64("set_id")).alias("members")).where("low != high")
+    mixed = mixed.groupBy("sets", "members").agg(F.min("token").alias("token"))
     open_tokens = stored(labelled.join(mixed.select("token"), "token"), "open")
-    a, b = (open_tokens.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "n", "label"))) for x in "ab")
-    rest = (a.join(b, "token").where("label_a < label_b").where(fits("n_a", "n_b"))
-            .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+    rest = (open_tokens.alias("x").join(open_tokens.alias("y"), F.expr(f"x.token = y.token and x.label < y.label and {fits('x', 'y')}"))
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
             .join(near, ["a", "b"], "left_anti"))
     found = stored(_verified(rest, sets, percent), "similar")
     if not found.isEmpty():
