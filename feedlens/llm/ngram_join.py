@@ -14,7 +14,8 @@ Steps:
 3. Compare every class with the centre of each of its prefix shingles. A group of thousands of
    near copies needs a few comparisons for each member, not one for each pair.
 4. Compare the remaining pairs exactly: those that share a prefix shingle and are still in
-   different components.
+   different components. Counts of shingles in 64 parts of the hash space bound what two sets can
+   share, which rules out most pairs of copies that were edited in different places.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -113,7 +114,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     """One row per document: doc_id, its set's fingerprint ``set_id`` and size ``n``.
 
     ``common`` counts the shingles that may occur elsewhere, and ``central`` is their mean level of
-    document counts. ``prefix`` and ``shingles`` are null where no other document can reach the
+    document counts; ``cells`` counts them in 64 parts of the hash space. ``prefix`` and ``shingles`` are null where no other document can reach the
     similarity.
     """
     levels = docs.sparkSession.sparkContext.broadcast(_document_counts(docs, size))
@@ -123,7 +124,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
         shift = np.uint64(64 - _SLOT_BITS)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                ids, sizes, commons, centrals, prefixes, sets, sent = [], [], [], [], [], [], set()
+                ids, sizes, commons, centrals, cells, prefixes, sets, sent = [], [], [], [], [], [], [], set()
                 for row in _shingle_sets(part.column("text"), size):
                     n = len(row)
                     ids.append(int((mix(row).sum(dtype=np.uint64) + np.uint64(n)).view(np.int64)) if n else None)
@@ -133,21 +134,25 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
                     commons.append(np.count_nonzero(level))
                     centrals.append(level.mean() if n else 0.0)
                     if n == 0 or ids[-1] in sent or np.count_nonzero(level == 0) >= length:
-                        prefixes.append(None)
-                        sets.append(None)
+                        for column in (cells, prefixes, sets):
+                            column.append(None)
                         continue
                     sent.add(ids[-1])
+                    cells.append(np.bincount((row[level > 0] >> np.uint64(58)).astype(np.int64), minlength=64))
                     order = np.lexsort((mix(row), level))[:length]
                     prefixes.append(row[order[level[order] > 0]].view(np.int64))
                     sets.append(row.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(commons, pa.int64()), pa.array(centrals, pa.float64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
-                    ["doc_id", "set_id", "n", "common", "central", "prefix", "shingles"])
+                     pa.array(commons, pa.int64()), pa.array(centrals, pa.float64()),
+                     pa.array(cells, pa.list_(pa.int32())), pa.array(prefixes, pa.list_(pa.int64())),
+                     pa.array(sets, pa.list_(pa.int64()))],
+                    ["doc_id", "set_id", "n", "common", "central", "cells", "prefix", "shingles"])
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return stored(kept.mapInArrow(
-        describe, "doc_id long, set_id long, n long, common long, central double, prefix array<long>, shingles array<long>"), "shingles")
+        describe, "doc_id long, set_id long, n long, common long, central double, cells array<int>, "
+                  "prefix array<long>, shingles array<long>"), "shingles")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +180,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     """
     described = shingle_sets(docs, size, percent)
     sets = stored(described.where("shingles is not null").dropDuplicates(["set_id"]).select(
-        "set_id", "n", "common", "central", "prefix", "shingles"), "sets")
+        "set_id", "n", "common", "central", "cells", "prefix", "shingles"), "sets")
     tokens = sets.select("set_id", "n", "common", "central", F.posexplode("prefix").alias("at", "token"))
 
     def fits(x: str, y: str) -> str:
@@ -199,8 +204,10 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
         F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("sets"),
         F.bit_xor(F.xxhash64("set_id")).alias("members")).where("low != high")
     mixed = mixed.groupBy("sets", "members").agg(F.min("token").alias("token"))
-    open_tokens = stored(labelled.join(mixed.select("token"), "token"), "open")
-    rest = (open_tokens.alias("x").join(open_tokens.alias("y"), F.expr(f"x.token = y.token and x.label < y.label and {fits('x', 'y')}"))
+    open_tokens = stored(labelled.join(mixed.select("token"), "token").join(sets.select("set_id", "cells"), "set_id"), "open")
+    shared = "aggregate(zip_with(x.cells, y.cells, (a, b) -> least(a, b)), 0, (sum, c) -> sum + c)"
+    near_enough = f"{fits('x', 'y')} and {100 + percent} * {shared} >= {percent} * (x.n + y.n)"
+    rest = (open_tokens.alias("x").join(open_tokens.alias("y"), F.expr(f"x.token = y.token and x.label < y.label and {near_enough}"))
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
             .join(near, ["a", "b"], "left_anti"))
     found = stored(_verified(rest, sets, percent), "similar")
