@@ -167,13 +167,15 @@ class BlockIndex:
         self.at = np.searchsorted(cell, np.arange(len(idf) * self.blocks + 1))
         self.largest = np.zeros(len(idf) * self.blocks)
         np.maximum.at(self.largest, cell, self.weight)
-        self.largest = self.largest.reshape(len(idf), -1)
+        self.largest = self.largest.reshape(len(idf), self.blocks)
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, without: int | None, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples with a common term, nearest first.
 
         Equal cosines go by position. The example with the id ``without`` is left out.
         """
+        if not self.blocks:
+            return np.zeros(0, dtype=int), np.zeros(0)
         weights = _weights(terms, counts, self.idf)
         bounds = weights @ self.largest[terms] + 1e-9
         first = np.zeros(self.blocks, dtype=bool)

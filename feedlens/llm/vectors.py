@@ -94,7 +94,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Null, empty and zero vectors and those with null or non-finite parts link with nothing, and
     vectors of different lengths do not link. Equal unit vectors are compared once and counted as
-    often as they occur. A row with a null id has no links.
+    often as they occur. A row with a null id has no links, and rows that share an id share a result.
     """
     hashed = stored(vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector"))
                     .mapInArrow(_hash_vectors, "id long, unit array<double>, codes array<long>")
@@ -138,7 +138,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = classes.withColumn("label", F.coalesce("label", "class"))
     named = classes.groupBy("label").agg(F.min("class").alias("component"))
     known = members.select("id", "class").distinct().join(classes.join(named, "label"), "class").select(
-        F.col("id").alias("vec_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
+        F.col("id").alias("vec_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component").dropDuplicates(["vec_id"])
     return vectors.select(F.col("id").cast("long").alias("vec_id")).join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
