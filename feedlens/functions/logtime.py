@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# day/Mon/year:hour:minutes:seconds, one whitespace, zone offset (+hhmm or -hhmm).
-LOG_TIME_SHAPE = r"^\d{1,2}/[A-Za-z]{3}/\d{4}:\d{1,2}:\d{2}:\d{2}\s[+\-]\d{4}$"
+# day/Mon/year:hour:minutes:seconds, one space, zone offset (+hhmm or -hhmm).
+LOG_TIME_SHAPE = r"^\d{1,2}/[A-Za-z]{3}/\d{4}:\d{1,2}:\d{2}:\d{2} [+\-]\d{4}$"
 LOG_TIME_FORMAT = "d/MMM/yyyy:H:mm:ss Z"
 
 
@@ -16,11 +16,10 @@ def log_time_utc(date_time: Column) -> Column:
     One- or two-digit day and hour, month names in any case. Text of another shape, or an
     impossible date or time, gives null.
     """
-    normalised = F.regexp_replace(date_time, r"\s", " ")
     month_fixed = F.concat(
-        F.regexp_extract(normalised, r"^(\d{1,2}/)", 1),
-        F.initcap(F.regexp_extract(normalised, r"^\d{1,2}/([A-Za-z]{3})", 1)),
-        F.regexp_extract(normalised, r"^\d{1,2}/[A-Za-z]{3}(/.*)$", 1),
+        F.regexp_extract(date_time, r"^(\d{1,2}/)", 1),
+        F.initcap(F.regexp_extract(date_time, r"^\d{1,2}/([A-Za-z]{3})", 1)),
+        F.regexp_extract(date_time, r"^\d{1,2}/[A-Za-z]{3}(/.*)$", 1),
     )
     return F.when(
         date_time.rlike(LOG_TIME_SHAPE),

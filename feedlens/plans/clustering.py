@@ -82,17 +82,17 @@ def schema_rows(spark: SparkSession, schema) -> DataFrame:
 def profile_and_cluster_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the keyword archive, then profile and cluster it as a later job would.
 
-    The archive (JSON lines, one folder per micro-batch, stopped past 10,000 posts) is loaded
+    The archive (every keyword post as a JSON line, one folder per micro-batch) is loaded
     with its schema inferred over the whole corpus and exposed as the ``posts_archive`` view.
     Written under ``output_dir``: ``schema`` (path, type, nullable), ``preview`` (language,
     author name and text of the first hundred posts by id), ``top_languages`` (the fifty
     languages with most posts), ``model`` (featuriser and five centres) and ``examples``.
     Returns the examples: the first hundred posts by id with their cluster, by cluster.
     """
-    from feedlens.plans.streams import collect_post_archive
+    from feedlens.plans.streams import archive_kept_posts
 
     root = (output_dir or new_run_dir(spark, "profile_and_cluster_posts")).rstrip("/")
-    collect_post_archive(spark, data_dir, output_dir=f"{root}/collect")
+    archive_kept_posts(spark, data_dir, output_dir=f"{root}/collect")
     archive = spark.read.json(f"{root}/collect/archive/archive").drop("batch_id")
     archive.createOrReplaceTempView("posts_archive")
     schema_rows(spark, archive.schema).write.mode("errorifexists").parquet(f"{root}/schema")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +63,14 @@ class ArchiveSink:
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    lines = spark.read.schema(f"value STRING, {BATCH_ID} BIGINT").text(archive)
+    """(id, json) for every line below ``archive``; empty while no post has been archived."""
+    schema = f"value STRING, {BATCH_ID} BIGINT"
+    try:
+        lines = spark.read.schema(schema).text(archive)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = spark.createDataFrame([], schema)
     return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json"))
 
 
