@@ -9,10 +9,9 @@ live in one ``PipelineModel`` so a saved model scores new text exactly as it was
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1000
@@ -36,23 +35,17 @@ def featurizer_stages(num_features: int = NUM_FEATURES) -> list:
     ]
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per post id; rows sharing an id are copies."""
-    return posts.dropDuplicates(["id"])
+def distinct_posts(posts: DataFrame, *more: Column) -> DataFrame:
+    """(id, text) and further columns, once per post id: rows that share an id are copies."""
+    return posts.select("id", "text", *more).distinct()
 
 
 def term_vectors(posts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(id, bucket, count) for each distinct post id and non-empty bucket."""
     model = Pipeline(stages=featurizer_stages(num_features)).fit(posts.limit(0))
-    featured = model.transform(distinct_posts(posts).select("id", "text"))
-    dense = vector_to_array("features")
-    cells = F.filter(
-        F.transform(dense, lambda x, i: F.struct(i.alias("bucket"), x.alias("count"))),
-        lambda c: c["count"] > 0,
-    )
-    return featured.select("id", F.explode(cells).alias("c")).select(
-        "id", F.col("c.bucket").cast("int").alias("bucket"), F.col("c.count").cast("bigint").alias("count")
-    )
+    sparse = model.transform(distinct_posts(posts)).select("id", F.unwrap_udt("features").alias("v"))
+    cells = sparse.select("id", F.explode(F.map_from_arrays("v.indices", "v.values")).alias("bucket", "count"))
+    return cells.select("id", "bucket", F.col("count").cast("bigint").alias("count"))
 
 
 def cluster_pipeline(
@@ -68,36 +61,46 @@ def cluster_pipeline(
 
 
 def train(posts: DataFrame, **params) -> PipelineModel:
-    """Fit the clustering pipeline on the distinct posts of ``posts``."""
-    return cluster_pipeline(**params).fit(distinct_posts(posts).select("id", "text"))
+    """Fit the clustering pipeline on the distinct posts of ``posts``.
+
+    Without any post there is nothing to cluster: the model then has no centres.
+    """
+    if posts.isEmpty():
+        return Pipeline(stages=cluster_pipeline(**params).getStages()[:-1]).fit(posts)
+    return cluster_pipeline(**params).fit(distinct_posts(posts))
+
+
+def _score(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """``posts`` with the nearest centre as ``cluster``, null for a model without centres."""
+    scored = model.transform(posts)
+    cluster = F.col("cluster") if "cluster" in scored.columns else F.lit(None)
+    return scored.withColumn("cluster", cluster.cast("int"))
 
 
 def assign(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """(id, cluster) for every distinct post id: the nearest centre, ties to the lower index."""
-    scored = model.transform(distinct_posts(posts).select("id", "text"))
-    return scored.select("id", F.col("cluster").cast("int").alias("cluster"))
+    return _score(model, distinct_posts(posts)).select("id", "cluster")
 
 
-def cluster_sizes(assignment: DataFrame) -> DataFrame:
-    """(cluster, posts): distinct ids per centre that holds any."""
-    return assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("posts"))
+def cluster_sizes(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """(cluster, posts): distinct ids per centre, 0 for a centre that is nearest to none."""
+    last = model.stages[-1]
+    centres = len(last.clusterCenters()) if isinstance(last, KMeansModel) else 0
+    every = posts.sparkSession.range(centres).select(F.col("id").cast("int").alias("cluster"))
+    held = assign(model, posts).groupBy("cluster").agg(F.count(F.lit(1)).alias("posts"))
+    return every.join(held, "cluster", "left").select("cluster", F.coalesce("posts", F.lit(0)).alias("posts"))
 
 
 def examples(model: PipelineModel, posts: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` posts with the smallest ids, scored, listed by cluster then id."""
     first = posts.orderBy("id").limit(n).select("id", "text")
-    scored = model.transform(first)
-    return scored.select(F.col("cluster").cast("int").alias("cluster"), "id", "text").orderBy("cluster", "id")
+    return _score(model, first).select("cluster", "id", "text").orderBy("cluster", "id")
 
 
-def language_mix(assignment: DataFrame, posts: DataFrame) -> DataFrame:
+def language_mix(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """Distinct ids per (cluster, author language); copies of an id agree on lang."""
-    langs = distinct_posts(posts).select("id", F.col("user.lang").alias("lang"))
-    return (
-        assignment.join(langs, "id")
-        .groupBy("cluster", "lang")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
+    scored = _score(model, distinct_posts(posts, F.col("user.lang").alias("lang")))
+    return scored.groupBy("cluster", "lang").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:

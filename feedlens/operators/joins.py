@@ -5,49 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The user list is broadcast only when it has at most this many rows and this many bytes
-# of text; the check reads at most BROADCAST_MAX_ROWS + 1 rows.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` is proven small: at most ``max_rows`` rows and ``max_bytes`` bytes.
-
-    Bytes are the UTF-8 lengths of the string columns plus 8 per other column and row, an
-    upper estimate of what the broadcast relation holds beyond its per-row overhead.
-    """
-    from pyspark.sql import types as T
-
-    sizes = [
-        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
-        for f in df.schema.fields
-    ]
-    row_bytes = sum(sizes[1:], sizes[0]) + F.lit(16) if sizes else F.lit(16)
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
-    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
-
-
-def users_with_posts(users: DataFrame, posts: DataFrame, broadcast_users: bool | None = None) -> DataFrame:
+def users_with_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     """Left outer join of users to posts on ``screenName == user.screenName``.
 
     Computed as an inner join plus the users without any post, which is the same rows as
-    the outer join but lets the skewed side (a handle may write a large share of posts) be
-    handled: the user list is broadcast when its size check passes, so posts are never
-    shuffled; otherwise adaptive execution may split skewed partitions of the inner join.
-    Users without posts come from an anti join against the distinct handles, which removes
-    the skew before the shuffle. Nulls never match.
+    the outer join but lets adaptive execution handle the skewed side (a handle may write a
+    large share of posts): it broadcasts a user list that turns out small and splits skewed
+    partitions otherwise, which it can't do for the inner side of an outer join. Users without
+    posts come from an anti join against the distinct handles, which removes the skew before
+    the shuffle. Nulls never match.
     """
-    if broadcast_users is None:
-        broadcast_users = fits_broadcast(users)
     user_cols = users.columns
     post_cols = posts.columns
     handle = F.col("user.screenName")
     keyed_posts = posts.withColumn("_handle", handle)
-    side = F.broadcast(users) if broadcast_users else users
-    matched = side.join(keyed_posts, side["screenName"] == keyed_posts["_handle"], "inner").select(
-        *[side[c] for c in user_cols], *[keyed_posts[c] for c in post_cols]
+    matched = users.join(keyed_posts, users["screenName"] == keyed_posts["_handle"], "inner").select(
+        *[users[c] for c in user_cols], *[keyed_posts[c] for c in post_cols]
     )
     handles = posts.select(handle.alias("_handle")).where(F.col("_handle").isNotNull()).distinct()
     lonely = users.join(handles, users["screenName"] == handles["_handle"], "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import clustering as ml
 from feedlens.operators import posts as post_ops
+from feedlens.operators.schema import schema_rows
 from feedlens.session import new_run_dir
 from feedlens.sources import read_table
 
@@ -22,8 +23,7 @@ def post_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five clusters and report how many distinct posts each centre holds."""
     posts = _posts(spark, data_dir)
-    model = ml.train(posts)
-    return ml.cluster_sizes(ml.assign(model, posts))
+    return ml.cluster_sizes(ml.train(posts), posts)
 
 
 def assign_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def cluster_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per (cluster, author language)."""
     posts = _posts(spark, data_dir)
-    return ml.language_mix(ml.assign(ml.train(posts), posts), posts)
+    return ml.language_mix(ml.train(posts), posts)
 
 
 def cluster_kept_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,27 +58,6 @@ def cluster_kept_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.assign(ml.train(kept), kept)
 
 
-def schema_rows(spark: SparkSession, schema) -> DataFrame:
-    """(path, type, nullable) for every field of a nested schema, arrays marked ``[]``."""
-    from pyspark.sql import types as T
-
-    rows = []
-
-    def walk(prefix: str, dtype, nullable: bool) -> None:
-        if prefix:
-            name = dtype.simpleString() if not isinstance(dtype, (T.StructType, T.ArrayType)) else (
-                "struct" if isinstance(dtype, T.StructType) else "array")
-            rows.append((prefix, name, nullable))
-        if isinstance(dtype, T.StructType):
-            for f in dtype.fields:
-                walk(f"{prefix}.{f.name}" if prefix else f.name, f.dataType, f.nullable)
-        elif isinstance(dtype, T.ArrayType):
-            walk(f"{prefix}[]", dtype.elementType, dtype.containsNull)
-
-    walk("", schema, False)
-    return spark.createDataFrame(rows, "path STRING, type STRING, nullable BOOLEAN")
-
-
 def profile_and_cluster_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the keyword archive, then profile and cluster it as a later job would.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import joins, posts as ops
+from feedlens.operators.schema import schema_rows
 from feedlens.session import new_run_dir
 from feedlens.sources import read_table
 
@@ -69,13 +70,14 @@ def users_with_posts(
 ) -> DataFrame:
     """Left outer join of the user list to posts, exposed as a SQL view and written out.
 
-    The result schema can be reported with ``schema_rows``.
+    Written under ``output_dir``: ``rows`` (the result) and ``schema`` (path, type, nullable).
     """
     users = read_table(spark, data_dir, "user_list")
     result = joins.users_with_posts(users, _posts(spark, data_dir))
     out = output_dir or new_run_dir(spark, "users_with_posts")
-    result.write.mode("errorifexists").parquet(out)
-    written = spark.read.schema(result.schema).parquet(out)
+    schema_rows(spark, result.schema).write.mode("errorifexists").parquet(f"{out}/schema")
+    result.write.mode("errorifexists").parquet(f"{out}/rows")
+    written = spark.read.schema(result.schema).parquet(f"{out}/rows")
     written.createOrReplaceTempView(view_name)
     return spark.table(view_name)
 

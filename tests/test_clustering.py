@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -83,4 +84,30 @@ def test_reloaded_model_predicts_the_same(spark, posts, tmp_path):
 def test_fewer_distinct_texts_than_clusters(spark):
     rows = [(i, T0, T0, ["a b", "c d"][i % 2], None) for i in range(10)]
     df = spark.createDataFrame(rows, POSTS_SCHEMA)
-    assert ml.cluster_sizes(ml.assign(ml.train(df), df)).count() <= 2
+    assert ml.cluster_sizes(ml.train(df), df).count() <= 2
+
+
+def test_every_centre_is_reported(spark, posts):
+    model = ml.train(posts, k=3)
+    one = posts.where("id = 1")
+    sizes = {r["cluster"]: r["posts"] for r in ml.cluster_sizes(model, one).collect()}
+    assert set(sizes) == {0, 1, 2} and sorted(sizes.values()) == [0, 0, 1]
+
+
+def test_no_posts_give_a_model_without_centres(spark, posts, tmp_path):
+    none = posts.limit(0)
+    model = ml.train(none)
+    ml.save_model(model, str(tmp_path / "empty"))
+    model = ml.load_model(str(tmp_path / "empty"))
+    assert ml.assign(model, none).collect() == [] and ml.cluster_sizes(model, none).collect() == []
+    assert ml.examples(model, none).collect() == [] and ml.language_mix(model, none).collect() == []
+
+
+def test_language_mix_and_examples_follow_the_assignment(spark, posts):
+    model = ml.train(posts, k=3)
+    cluster = {r["id"]: r["cluster"] for r in ml.assign(model, posts).collect()}
+    lang = {r["id"]: r["user"] and r["user"]["lang"] for r in posts.collect()}
+    mix = {(r["cluster"], r["lang"]): r["posts"] for r in ml.language_mix(model, posts).collect()}
+    assert mix == Counter((c, lang[i]) for i, c in cluster.items())
+    rows = [(r["cluster"], r["id"]) for r in ml.examples(model, posts, n=20).collect()]
+    assert rows == sorted(rows) and all(cluster[i] == c for c, i in rows)

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from feedlens.operators import joins, posts as ops
+from feedlens.plans import posts as post_jobs
 from feedlens.sources.tables import POSTS_SCHEMA, USER_LIST_SCHEMA
 from tests.conftest import sorted_rows
 
@@ -108,10 +109,9 @@ def users_and_posts(spark):
     return users, posts
 
 
-@pytest.mark.parametrize("broadcast_users", [True, False])
-def test_users_with_posts_is_a_left_outer_join(users_and_posts, broadcast_users):
+def test_users_with_posts_is_a_left_outer_join(users_and_posts):
     users, posts = users_and_posts
-    got = joins.users_with_posts(users, posts, broadcast_users=broadcast_users)
+    got = joins.users_with_posts(users, posts)
     assert got.columns == ["screenName", "realName", "id", "created_at", "received_at", "text", "user"]
     pairs = sorted_rows(got.select("screenName", "id"))
     assert pairs == sorted([("alice", 1), ("alice", 2), ("bob", None), (None, None), ("Carol", None),
@@ -132,8 +132,10 @@ def test_keyword_plan_has_no_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_broadcast_check_bounds_rows_and_bytes(spark):
-    users = spark.createDataFrame([(f"user{i}", "x" * 100) for i in range(50)], USER_LIST_SCHEMA)
-    assert joins.fits_broadcast(users)
-    assert not joins.fits_broadcast(users, max_rows=49)
-    assert not joins.fits_broadcast(users, max_bytes=1000)
+def test_users_with_posts_reports_its_schema(spark, users_and_posts, tmp_path):
+    for name, table in zip(("user_list", "posts"), users_and_posts):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = post_jobs.users_with_posts(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+    assert got.count() == 6
+    schema = {r["path"]: r["type"] for r in spark.read.parquet(str(tmp_path / "out/schema")).collect()}
+    assert schema["id"] == "bigint" and schema["user"] == "struct" and schema["user.lang"] == "string"
