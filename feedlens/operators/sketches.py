@@ -1,143 +1,65 @@
 """Bounded-memory estimates: distinct counts and frequent items.
 
-Frequent items use Misra-Gries summaries. Each input partition keeps at most ``k``
-counters while it streams through its Arrow batches, and remembers ``decrement``, the total
-amount subtracted from counters when it had to prune. Summing the partition summaries
-(a normal Spark aggregation over at most ``k`` rows per partition) keeps the guarantee
-``true - decrement <= counter <= true``, with the summed decrement at most ``N / (k + 1)``
-(Agarwal et al., "Mergeable summaries", 2012). Estimates are reported as
-``counter + decrement``, which never undercounts and overcounts by at most N / (k + 1).
+Frequent items use Spark's ``approx_top_k`` sketches, which are built map-side and merged. A sketch
+that tracks ``tracked`` items reports counts that are never too low and at most
+``2.625 / tracked`` of all rows too high.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Counters per summary: the overcount is below N / 1000.
-DEFAULT_COUNTERS = 1000
+# Items per sketch: counts are over by less than N / 2000.
+TRACKED_ITEMS = 6144
 DISTINCT_RSD = 0.01
 
+# A stored sketch of strings, as approx_top_k_accumulate returns it.
+SKETCH_TYPE = T.StructType(
+    [
+        T.StructField("sketch", T.BinaryType()),
+        T.StructField("maxItemsTracked", T.IntegerType()),
+        T.StructField("itemDataType", T.StringType()),
+        T.StructField("itemDataTypeDDL", T.StringType()),
+    ]
+)
+
 
 def approx_distinct(df: DataFrame, key: str, name: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct values of ``key`` (about 1 % error)."""
     return df.agg(F.approx_count_distinct(key, rsd=DISTINCT_RSD).cast("bigint").alias(name))
 
 
-def prune(counts: pd.Series, decrement: int, k: int) -> tuple[pd.Series, int]:
-    """Misra-Gries pruning: keep at most ``k`` counters.
-
-    Subtracts the (k+1)-th largest counter from every counter and drops those that reach
-    zero; the subtracted amount is added to ``decrement``.
-    """
-    if len(counts) <= k:
-        return counts, decrement
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], decrement + cut
-
-
-def summarise(batches: Iterator[pd.Series], k: int) -> tuple[pd.Series, int, int]:
-    """Misra-Gries summary of a stream of key batches: (counters, decrement, rows)."""
-    counts = pd.Series(dtype="int64")
-    decrement = 0
-    rows = 0
-    for keys in batches:
-        rows += len(keys)
-        batch = keys.value_counts(dropna=False)
-        counts = counts.add(batch, fill_value=0).astype("int64")
-        counts, decrement = prune(counts, decrement, k)
-    return counts, decrement, rows
-
-
-def partition_summaries(df: DataFrame, key: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """One Misra-Gries summary per input partition, computed in bounded memory.
-
-    Rows: (key, count, is_total, decrement, rows). Counter rows have ``is_total`` false; one
-    row per partition with ``is_total`` true carries its decrement and row count.
-    """
-    key_type = df.schema[key].dataType
-    schema = T.StructType(
-        [
-            T.StructField("key", key_type),
-            T.StructField("count", T.LongType()),
-            T.StructField("is_total", T.BooleanType()),
-            T.StructField("decrement", T.LongType()),
-            T.StructField("rows", T.LongType()),
-        ]
-    )
-
-    def run(iterator: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, decrement, rows = summarise((pdf["key"] for pdf in iterator), k)
-        counters = pd.DataFrame(
-            {
-                "key": pd.Series(list(counts.index), dtype="object"),
-                "count": counts.values.astype("int64"),
-                "is_total": False,
-                "decrement": 0,
-                "rows": 0,
-            }
-        )
-        total = pd.DataFrame(
-            {"key": pd.Series([None], dtype="object"), "count": [0], "is_total": [True],
-             "decrement": [decrement], "rows": [rows]}
-        )
-        yield pd.concat([counters, total], ignore_index=True).astype(
-            {"count": "int64", "decrement": "int64", "rows": "int64", "is_total": "bool"}
-        )
-
-    return df.select(F.col(key).alias("key")).mapInPandas(run, schema)
-
-
-def merged_estimates(df: DataFrame, key: str, k: int = DEFAULT_COUNTERS) -> tuple[DataFrame, int, int]:
-    """Merge the partition summaries of ``df``.
-
-    Returns (candidates, bound, total): candidates has (key, estimate) for every key kept
-    by some summary; ``bound`` is the summed decrement (at most total / (k + 1)) and
-    ``total`` the number of rows. The summaries are checkpointed to the shared folder, so
-    the two scalars and the candidates come from one pass over the input.
-    """
-    summaries = partition_summaries(df, key, k).checkpoint()
-    totals = summaries.where("is_total").agg(
-        F.coalesce(F.sum("decrement"), F.lit(0)).cast("bigint").alias("bound"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total"),
-    ).first()
-    bound, total = int(totals["bound"]), int(totals["total"])
-    candidates = (
-        summaries.where(~F.col("is_total"))
-        .groupBy("key")
-        .agg((F.sum("count") + F.lit(bound)).cast("bigint").alias("estimate"))
-    )
-    return candidates, bound, total
-
-
-def approx_top(df: DataFrame, key: str, count_name: str, n: int = 10, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The ``n`` keys with the highest estimated counts, ties by key.
-
-    Each estimate r satisfies c <= r <= c + N/(k+1); every key whose true count beats the
-    n-th largest by more than that bound is among the rows.
-    """
-    candidates, _, _ = merged_estimates(df, key, k)
-    return (
-        candidates.orderBy(F.desc("estimate"), F.asc("key"))
-        .limit(n)
-        .select(F.col("key").alias(key), F.col("estimate").alias(count_name))
-    )
-
-
-def approx_heavy_hitters(
-    df: DataFrame, key: str, count_name: str, share: float = 0.01, k: int = DEFAULT_COUNTERS
-) -> DataFrame:
-    """Keys with more than ``share`` of all rows, estimated with bounded memory.
-
-    Reports keys whose estimate exceeds share * N: every key above the share appears, and
-    none below share * N - N/(k+1) does.
-    """
-    candidates, _, total = merged_estimates(df, key, k)
-    return candidates.where(F.col("estimate") > F.lit(total * share)).select(
-        F.col("key").alias(key), F.col("estimate").alias(count_name)
-    )
+def sketch(key: str, tracked: int = TRACKED_ITEMS) -> Column:
+    """Aggregate: the frequent-items sketch of the column ``key``."""
+    return F.expr(f"approx_top_k_accumulate(`{key}`, {tracked})")
+
+
+def merged_sketch(state: str, tracked: int = TRACKED_ITEMS) -> Column:
+    """Aggregate: one sketch for all those in the column ``state``."""
+    return F.expr(f"approx_top_k_combine(`{state}`, {tracked})")
+
+
+def sketched_items(state: str, tracked: int = TRACKED_ITEMS) -> Column:
+    """(item, count) structs of every item that a sketch surely holds."""
+    return F.expr(f"approx_top_k_estimate(`{state}`, {tracked})")
+
+
+def frequent_items(df: DataFrame, key: str, count_name: str, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The key, its estimated count and ``total``, the number of all rows, for each frequent key."""
+    found = df.agg(sketch(key, tracked).alias("state"), F.count(F.lit(1)).alias("total"))
+    return found.select(F.explode(sketched_items("state", tracked)).alias("i"), "total").select(
+        F.col("i.item").alias(key), F.col("i.count").alias(count_name), "total")
+
+
+def approx_top(df: DataFrame, key: str, count_name: str, n: int = 10, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The ``n`` keys with the highest estimated counts, ties by key."""
+    items = frequent_items(df, key, count_name, tracked).drop("total")
+    return items.orderBy(F.desc(count_name), F.asc(key)).limit(n)
+
+
+def approx_heavy_hitters(df: DataFrame, key: str, count_name: str, share: float = 0.01,
+                         tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Keys whose estimated count is above ``share`` of all rows; no key above the share is missing."""
+    return frequent_items(df, key, count_name, tracked).where(F.col(count_name) > share * F.col("total")).drop("total")

@@ -225,7 +225,7 @@ def event_time_trending(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def approx_trending_hashtags(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                              parts: int = PARTS) -> DataFrame:
-    """Estimated top ten tags per window from per-window summaries of 100 counters."""
+    """Estimated top ten tags per window from one sketch per window."""
     root = _root(spark, output_dir, "approx_trending_hashtags")
     sink = _trend_spans(spark, data_dir, root, parts, None,
                         lambda posts: trends.start_approx_trending(posts, "received_at", f"{root}/trends"))

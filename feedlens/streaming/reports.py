@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.operators import logs
+from feedlens.operators import logs, sketches
 from feedlens.streaming import runner
 from feedlens.streaming.batches import BatchFolders
 
@@ -238,71 +238,38 @@ class RunningLogReport:
 
 # --- bounded state -----------------------------------------------------------------------
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("endpoint", T.StringType()),
-        T.StructField("counter", T.LongType()),
-        T.StructField("decrement", T.LongType()),
-    ]
-)
+SKETCH_SCHEMA = T.StructType([T.StructField("state", sketches.SKETCH_TYPE)])
 
 
-class EndpointSummarySink:
-    """Running top endpoints from a Misra-Gries summary of at most ``counters`` endpoints.
+class EndpointSketchSink:
+    """Running top endpoints from one frequent-items sketch carried from batch to batch.
 
-    Each batch counts its endpoints exactly (a normal aggregation over the batch), adds the
-    counts to the carried summary and prunes it back: the (counters+1)-th largest counter is
-    subtracted from all and added to the decrement. The carried state is at most
-    ``counters`` rows, however many distinct endpoints arrive. Estimates are
-    ``counter + decrement``: never below the true count, at most N/(counters+1) above it.
+    The carried state has a fixed size, however many distinct endpoints arrive.
     """
 
-    def __init__(self, root: str, n: int = logs.TOP_ENDPOINTS, counters: int = 1000):
+    def __init__(self, root: str, n: int = logs.TOP_ENDPOINTS, tracked: int = sketches.TRACKED_ITEMS):
         self.n = n
-        self.k = counters
-        self.state = BatchFolders(f"{root}/state", SUMMARY_SCHEMA)
+        self.tracked = tracked
+        self.state = BatchFolders(f"{root}/state", SKETCH_SCHEMA)
         self.published = BatchFolders(f"{root}/published", ENDPOINT_COUNTS_SCHEMA)
 
     def __call__(self, typed: DataFrame, batch_id: int) -> None:
         spark = typed.sparkSession
-        previous = self.state.read(spark, batch_id - 1).persist()
-        try:
-            prev_decrement = previous.agg(F.max("decrement")).first()[0] or 0
-            batch = typed.groupBy("endpoint").agg(F.count(F.lit(1)).alias("counter"))
-            summed = (
-                previous.select("endpoint", "counter").unionByName(batch)
-                .groupBy("endpoint").agg(F.sum("counter").cast("bigint").alias("counter"))
-                .persist()
-            )
-            try:
-                if summed.isEmpty():
-                    self.state.write(previous, batch_id)
-                    return
-                largest = summed.orderBy(F.desc("counter"), F.asc("endpoint")).limit(self.k + 1).collect()
-                cut = largest[-1]["counter"] if len(largest) > self.k else 0
-                decrement = prev_decrement + cut
-                kept = summed.select(
-                    "endpoint", (F.col("counter") - F.lit(cut)).alias("counter"),
-                    F.lit(decrement).cast("bigint").alias("decrement"),
-                ).where(F.col("counter") > 0)
-                if kept.isEmpty():
-                    kept = spark.createDataFrame([(None, 0, decrement)], SUMMARY_SCHEMA)
-                self.state.write(kept, batch_id)
-                estimates = self.state.read(spark, batch_id).where(F.col("endpoint").isNotNull()).select(
-                    "endpoint", (F.col("counter") + F.col("decrement")).alias("requests")
-                )
-                if not typed.isEmpty():
-                    self.published.write(logs.top_by_count(estimates, "endpoint", n=self.n), batch_id)
-            finally:
-                summed.unpersist()
-        finally:
-            previous.unpersist()
+        batch = typed.agg(sketches.sketch("endpoint", self.tracked).alias("state"))
+        # two rows at most; one partition, because combining fails on a partition without rows
+        both = self.state.read(spark, batch_id - 1).unionByName(batch).coalesce(1)
+        self.state.write(both.agg(sketches.merged_sketch("state", self.tracked).alias("state")), batch_id)
+        if typed.isEmpty():
+            return
+        items = self.state.read(spark, batch_id).select(F.explode(sketches.sketched_items("state", self.tracked)).alias("i"))
+        estimates = items.select(F.col("i.item").alias("endpoint"), F.col("i.count").alias("requests"))
+        self.published.write(logs.top_by_count(estimates, "endpoint", n=self.n), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.published.latest(spark)
 
 
-def start_approx_top_endpoints(typed: DataFrame, root: str, trigger: dict | None = None) -> tuple[StreamingQuery, EndpointSummarySink]:
-    sink = EndpointSummarySink(root)
+def start_approx_top_endpoints(typed: DataFrame, root: str, trigger: dict | None = None) -> tuple[StreamingQuery, EndpointSketchSink]:
+    sink = EndpointSketchSink(root)
     writer = typed.select("endpoint").writeStream.outputMode("append").foreachBatch(sink)
     return runner.start(writer, f"{root}/checkpoint", "approx_running_top_endpoints", trigger), sink

@@ -15,21 +15,23 @@ batch touched. A window is dropped from the carried state once its end is at or
 latest window start seen minus the watermark delay: Spark's own watermark is at least that
 far on, so the window can never change again.
 
-The bounded-memory variant keeps, per window, a Misra-Gries summary of at most ``counters``
-tags instead of exact totals (see ``feedlens.operators.sketches``).
+The bounded-memory variant keeps one frequent-items sketch per window instead of exact totals
+(see ``feedlens.operators.sketches``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.text import DEFAULT_KEYWORDS
 from feedlens.operators import posts as post_ops
+from feedlens.operators import sketches
 from feedlens.streaming import runner
 from feedlens.streaming.batches import BatchFolders
 
@@ -40,7 +42,8 @@ SLIDE_SECONDS = 30
 DELAY = "30 seconds"
 DELAY_SECONDS = 30
 TOP_TAGS = 10
-WINDOW_COUNTERS = 100
+# Tags per window's sketch: counts are over by less than 1 % of the window's occurrences.
+WINDOW_ITEMS = 768
 
 TREND_SCHEMA = T.StructType(
     [
@@ -51,16 +54,7 @@ TREND_SCHEMA = T.StructType(
     ]
 )
 
-# Per-window Misra-Gries summary rows; a row with a null tag carries the window's decrement.
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("counter", T.LongType()),
-        T.StructField("decrement", T.LongType()),
-    ]
-)
+SKETCH_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("state", sketches.SKETCH_TYPE)])
 
 
 def tag_occurrences(posts: DataFrame, time_col: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
@@ -165,110 +159,58 @@ def start_trending(posts: DataFrame, time_col: str, root: str, trigger: dict | N
 
 # --- bounded per-window state -----------------------------------------------------------
 
-def prune_groups(counters: DataFrame, group: list[str], k: int) -> tuple[DataFrame, DataFrame]:
-    """Misra-Gries pruning of every group of ``counters`` (tag, counter) to at most ``k`` rows.
+class WindowSketchSink:
+    """One frequent-tags sketch per open window, carried from batch to batch.
 
-    Subtracts each group's (k+1)-th largest counter from its counters and keeps those still
-    positive. Returns (kept counters, per-group cut), the cut being 0 for a group that had
-    at most ``k`` counters.
+    Each batch sketches its occurrences per window, map-side first, and merges them into the
+    carried sketches, so a window's state has a fixed size however many tags it sees.
     """
-    w = Window.partitionBy(*group).orderBy(F.desc("counter"), F.asc("tag"))
-    ranked = counters.withColumn("_r", F.row_number().over(w))
-    with_cut = ranked.withColumn(
-        "_cut", F.coalesce(F.max(F.when(F.col("_r") == k + 1, F.col("counter"))).over(Window.partitionBy(*group)), F.lit(0))
-    )
-    kept = with_cut.withColumn("counter", F.col("counter") - F.col("_cut")).where(F.col("counter") > 0)
-    cuts = with_cut.groupBy(*group).agg(F.max("_cut").cast("bigint").alias("cut"))
-    return kept.drop("_r", "_cut"), cuts
-
-
-class WindowSummarySink:
-    """Per-window Misra-Gries summaries carried from batch to batch.
 
-    Each batch counts its occurrences exactly per (window, tag) with a normal aggregation,
-    prunes those counts per (window, hash bucket of the tag) so no task holds a whole hot
-    window, adds them to the carried summaries, and prunes each window back to ``counters``
-    tags. Estimates are ``counter + decrement``: never below the true count and at most
-    ``M / (counters + 1)`` above it for a window with ``M`` occurrences.
-    """
-
-    def __init__(self, root: str, n: int = TOP_TAGS, counters: int = WINDOW_COUNTERS,
-                 delay_seconds: int = DELAY_SECONDS, buckets: int = 16):
+    def __init__(self, root: str, n: int = TOP_TAGS, tracked: int = WINDOW_ITEMS, delay_seconds: int = DELAY_SECONDS):
         self.n = n
-        self.k = counters
+        self.tracked = tracked
         self.delay_seconds = delay_seconds
-        self.buckets = buckets
-        self.state = BatchFolders(f"{root}/state", SUMMARY_SCHEMA)
+        self.state = BatchFolders(f"{root}/state", SKETCH_SCHEMA)
         self.published = BatchFolders(f"{root}/published", TREND_SCHEMA)
 
     def __call__(self, occurrences: DataFrame, batch_id: int) -> None:
         spark = occurrences.sparkSession
-        previous = self.state.read(spark, batch_id - 1).persist()
-        try:
-            latest_before = previous.agg(F.max("window_start")).first()[0]
-            rows = occurrences.select(F.explode(window_starts(F.col("t"))).alias("window_start"), "tag")
-            if latest_before is not None:
-                # windows already closed take no more rows, as with a watermark
-                horizon = F.lit(latest_before) - F.expr(f"INTERVAL {self.delay_seconds + WINDOW_SECONDS} SECONDS")
-                rows = rows.where(F.col("window_start") > horizon)
-            batch = rows.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("counter")).persist()
-            try:
-                self._merge(spark, previous, batch, batch_id)
-            finally:
-                batch.unpersist()
-        finally:
-            previous.unpersist()
-
-    def _merge(self, spark: SparkSession, previous: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        empty = batch.isEmpty()
-        bucketed = batch.withColumn("_b", F.pmod(F.xxhash64("tag"), F.lit(self.buckets)))
-        first, first_cuts = prune_groups(bucketed, ["window_start", "_b"], self.k)
-        batch_cut = first_cuts.groupBy("window_start").agg(F.sum("cut").alias("d"))
-        prev_counters = previous.where(F.col("tag").isNotNull()).select("window_start", "tag", "counter")
-        prev_cut = previous.where(F.col("tag").isNull()).select("window_start", F.col("decrement").alias("d"))
-        summed = (
-            prev_counters.unionByName(first.select("window_start", "tag", "counter"))
-            .groupBy("window_start", "tag").agg(F.sum("counter").cast("bigint").alias("counter"))
-        )
-        kept, final_cuts = prune_groups(summed, ["window_start"], self.k)
-        decrements = (
-            prev_cut.unionByName(batch_cut).unionByName(final_cuts.select("window_start", F.col("cut").alias("d")))
-            .groupBy("window_start").agg(F.sum("d").cast("bigint").alias("decrement"))
-        )
-        end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
-        summary = (
-            kept.join(decrements, "window_start", "left")
-            .select("window_start", end.alias("window_end"), "tag", "counter",
-                    F.coalesce("decrement", F.lit(0)).cast("bigint").alias("decrement"))
-            .unionByName(decrements.select("window_start", end.alias("window_end"),
-                                           F.lit(None).cast("string").alias("tag"),
-                                           F.lit(0).cast("bigint").alias("counter"), "decrement"))
-        ).persist()
+        previous = self.state.read(spark, batch_id - 1)
+        rows = occurrences.select(F.explode(window_starts(F.col("t"))).alias("window_start"), "tag")
+        latest_before = previous.agg(F.max("window_start")).first()[0]
+        if latest_before is not None:  # windows already closed take no more rows, as with a watermark
+            rows = rows.where(F.col("window_start") > self._closed(latest_before))
+        batch = rows.groupBy("window_start").agg(sketches.sketch("tag", self.tracked).alias("state")).persist()
+        merged = previous.unionByName(batch).groupBy("window_start").agg(
+            sketches.merged_sketch("state", self.tracked).alias("state")).persist()
         try:
-            latest = summary.agg(F.max("window_start")).first()[0]
-            still_open = summary
-            if latest is not None:
-                horizon = F.lit(latest) - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
-                still_open = summary.where(F.col("window_end") > horizon)
+            latest = merged.agg(F.max("window_start")).first()[0]
+            still_open = merged if latest is None else merged.where(F.col("window_start") > self._closed(latest))
             self.state.write(still_open, batch_id)
-            if not empty:
-                estimates = summary.where(F.col("tag").isNotNull()).select(
-                    "window_start", "window_end", "tag",
-                    (F.col("counter") + F.col("decrement")).alias("occurrences"),
-                )
-                top = _top(estimates, "occurrences", self.n)
-                self.published.write(_touched(top, batch), batch_id)
+            if latest is None or batch.isEmpty():
+                return
+            items = _touched(merged, batch).select(
+                "window_start", F.explode(sketches.sketched_items("state", self.tracked)).alias("i"))
+            estimates = items.select(
+                "window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
+                F.col("i.item").alias("tag"), F.col("i.count").alias("occurrences"))
+            self.published.write(_top(estimates, "occurrences", self.n), batch_id)
         finally:
-            summary.unpersist()
+            merged.unpersist()
+            batch.unpersist()
+
+    def _closed(self, latest_start: datetime) -> Column:
+        """The last start of a window that has closed once a window starts at ``latest_start``."""
+        return F.lit(latest_start) - F.expr(f"INTERVAL {self.delay_seconds + WINDOW_SECONDS} SECONDS")
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.published.latest_per_group(spark, ["window_start"])
 
 
 def start_approx_trending(posts: DataFrame, time_col: str, root: str, trigger: dict | None = None,
-                          keywords: Sequence[str] = DEFAULT_KEYWORDS) -> tuple[StreamingQuery, WindowSummarySink]:
+                          keywords: Sequence[str] = DEFAULT_KEYWORDS) -> tuple[StreamingQuery, WindowSketchSink]:
     """Start the bounded-memory trending query; it keeps no Spark state of its own."""
-    sink = WindowSummarySink(root)
+    sink = WindowSketchSink(root)
     occurrences = tag_occurrences(posts, time_col, keywords).select(F.col(time_col).alias("t"), "tag")
     writer = occurrences.writeStream.outputMode("append").foreachBatch(sink)
     return runner.start(writer, f"{root}/checkpoint", "approx_trending_hashtags", trigger), sink
