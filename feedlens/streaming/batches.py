@@ -79,8 +79,3 @@ class BatchFolders:
             .where(F.col(BATCH_ID) == F.col("_last"))
             .select(*self.schema.fieldNames())
         )
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Persist a micro-batch that several actions read, so its plan runs once."""
-    return df.persist()
