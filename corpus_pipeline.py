@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.contamination import benchmark_copies
 from feedlens.llm.graph import stored
 from feedlens.llm.language import identify_languages, language_model
-from feedlens.llm.mixing import mix_sources, word_count
+from feedlens.llm.mixing import mix_documents
 from feedlens.llm.ngram_join import similar_groups
 from feedlens.llm.secrets import mask_secrets
 from feedlens.sources.tables import table_path
@@ -53,9 +53,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep what the mix takes: ``size`` and ``taken`` count a document's words and those taken."""
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    taken = stored(mix_sources(sizes).where("taken > 0").dropDuplicates(["doc_id"]).select("doc_id", "size", "taken"), "taken")
-    return docs.drop("size", "taken").join(taken, "doc_id")
+    return mix_documents(docs)
 
 
 STAGES = [

@@ -24,6 +24,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 _BLOCK = 4096
 _FAN_IN = 64
+#: Up to so many cells are sent to every task; each is a source name and three numbers.
+_SMALL_TABLE = 500_000
 
 _ROUNDED = "doc_id long, source string, size long, source_size long, target double, block long, part double, taken long"
 
@@ -80,14 +82,11 @@ def _round_block(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
-def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """doc_id, size, source_size, target and taken for each row of ``sizes`` (doc_id, source, size).
+def round_to_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """doc_id, source, size, source_size, target and taken for each row of ``sizes``.
 
-    ``taken`` counts the words that the mix takes from the document, repeats included: never more
-    than ``most`` times its size, and in sum each source's target. Documents without words take
-    nothing. Equal input gives equal output in any partitioning. Repeated rows count separately.
+    ``targets`` has the columns that ``source_targets`` returns.
     """
-    targets = source_targets(sizes, weights, most)
     sources = targets.withColumn("blocks", F.ceil(F.col("documents") / _BLOCK).cast("long"))
     deepest = sources.agg(F.max("blocks")).head()[0] or 1
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -108,7 +107,56 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
         rows = rounded.where("part is not null and not isnan(part)").withColumn("block", F.floor(F.col("block") / _FAN_IN))
         deepest = -(-deepest // _FAN_IN)
     rest = F.when(F.col("part").isNull() | F.isnan("part"), 0).otherwise(F.round("part"))
-    return finished.select("doc_id", "size", "source_size", "target", (F.col("taken") + rest).cast("long").alias("taken"))
+    return finished.select("doc_id", "source", "size", "source_size", "target", (F.col("taken") + rest).cast("long").alias("taken"))
+
+
+def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """doc_id, size, source_size, target and taken for each row of ``sizes`` (doc_id, source, size).
+
+    ``taken`` counts the words that the mix takes from the document, repeats included: never more
+    than ``most`` times its size, and in sum each source's target. Documents without words take
+    nothing. Equal input gives equal output in any partitioning. Repeated rows count separately.
+    """
+    return round_to_targets(sizes, source_targets(sizes, weights, most)).drop("source")
+
+
+def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """The rows of ``docs`` (doc_id, source, text, ...) that the mix takes, with ``size`` and ``taken``.
+
+    The mix is drawn for cells of documents, up to 4096 a source by the hash of their id. One cell
+    a source is taken in part, and only its documents are drawn one by one. So the texts meet a
+    small table and stay where they are. Rows of one id are taken alike. Rows without words are
+    left out, and columns of ``docs`` named size or taken are replaced. Equal input gives equal
+    output in any partitioning.
+    """
+    key = F.col("doc_id").cast("long")
+    placed = {"source": F.col("source"), "cell": F.pmod(F.xxhash64(key), F.lit(_BLOCK))}
+    sizes = stored(docs.select(key.alias("doc_id"), *[c.alias(n) for n, c in placed.items()],
+                               word_count(F.col("text")).alias("size")), "sizes")
+    cells = stored(sizes.groupBy("source", "cell").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), "cells")
+    drawn = round_to_targets(cells.select(F.col("cell").alias("doc_id"), "source", "size"), source_targets(cells, weights, most))
+    drawn = stored(drawn.where("taken > 0").select("source", F.col("doc_id").alias("cell"), "size", "taken"), "drawn")
+
+    if drawn.count() <= _SMALL_TABLE:
+        drawn = F.broadcast(drawn)
+    parted = drawn.where("taken % size != 0")
+    inner = sizes.join(parted.select(F.col("source").alias("in_source"), F.col("cell").alias("in_cell")),
+                       F.expr("source <=> in_source and cell = in_cell"))
+    inner = stored(inner.groupBy("source", "doc_id").agg(F.sum("size").alias("size")), "inner")
+    targets = parted.select("source", F.col("size").alias("source_size"), F.col("taken").cast("double").alias("target")).join(
+        inner.groupBy(F.col("source").alias("in_source")).agg(F.count("*").alias("documents")), F.expr("source <=> in_source"))
+    single = round_to_targets(inner, targets.drop("in_source")).where("taken > 0")
+
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("size", "taken")]).alias("doc"), key.alias("key"),
+                       *[c.alias(f"own_{n}") for n, c in placed.items()])
+    here = F.expr("own_source <=> source and own_cell = cell")
+    whole = rows.join(drawn.where("taken % size = 0"), here).select("doc", (F.col("taken") / F.col("size")).alias("copies"))
+    single = stored(single.select("doc_id", F.col("source").alias("in_source"), (F.col("taken") / F.col("size")).alias("copies")), "single")
+    some = rows.join(parted.select("source", "cell"), here).join(
+        single, F.expr("own_source <=> in_source and key <=> doc_id")).select("doc", "copies")
+    taken = whole.unionByName(some).withColumn("words", word_count(F.col("doc.text"))).withColumn(
+        "words_taken", F.round(F.col("words") * F.col("copies")).cast("long")).where("words_taken > 0")
+    return taken.select("doc.*", F.col("words").alias("size"), F.col("words_taken").alias("taken"))
 
 
 def word_count(text: Column) -> Column:
