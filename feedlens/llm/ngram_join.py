@@ -63,7 +63,7 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
 
     def split(batches):
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 4 << 20):  # fewer, longer runs of gaps pack better
                 sets = list(_shingle_sets(part.column("text"), size))
                 cells = np.concatenate(sets or [np.zeros(0, np.uint64)]) >> np.uint64(64 - _CELL_BITS)
                 cells = np.sort(cells.astype(np.uint32))
@@ -78,7 +78,7 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
                     [pa.array(range(_RANGES), pa.int32()), pa.array(blobs, pa.binary())], ["part", "gaps"])
 
     def count(batches):
-        at, seen = None, None
+        at, seen = None, np.zeros(cells_each, dtype=np.uint32)
 
         def summary():
             top = seen.reshape(slots_each, -1).max(axis=1)
@@ -92,7 +92,8 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
                 if part != at:
                     if at is not None:
                         yield summary()
-                    at, seen = part, np.zeros(cells_each, dtype=np.uint32)
+                    at = part
+                    seen.fill(0)
                 planes = np.frombuffer(gaps.as_buffer(), dtype=np.uint8).reshape(4, -1)
                 cells = np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint64)
                 if len(cells):
