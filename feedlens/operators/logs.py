@@ -196,13 +196,17 @@ def frequent_client_endpoints(typed: DataFrame, threshold: int = FREQUENT_THRESH
 
 
 def requests_per_minute(typed: DataFrame) -> DataFrame:
-    """Requests and bytes per UTC minute of the time written in each line."""
-    instant = log_time_utc(F.col("date_time"))
+    """Requests and bytes per UTC minute of the time written in each line.
+
+    Lines are first counted by the written text, so each distinct time is read only once.
+    """
+    written = typed.groupBy("date_time").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_size"))
     return (
-        typed.select(instant.alias("t"), "content_size")
+        written.withColumn("t", log_time_utc(F.col("date_time")))
         .where(F.col("t").isNotNull())
         .groupBy(F.date_trunc("minute", "t").alias("minute_start"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_size"))
+        .agg(F.sum("requests").alias("requests"), F.sum("total_size").alias("total_size"))
     )
 
 
