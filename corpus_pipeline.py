@@ -19,8 +19,14 @@ from feedlens.sources.tables import table_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, no letters); fill in missing ``lang`` values."""
-    found = identify_languages(docs, *language_model(docs)).where("lang_pred != 'und'")
+    """Drop documents without a language (no text, no letters); fill in missing ``lang`` values.
+
+    If there are no labelled texts to learn from, missing values stay null.
+    """
+    model, idf = language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, idf).where("lang_pred != 'und'")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
