@@ -1,8 +1,9 @@
 """Credentials in texts: candidate strings, and a random forest that drops false positives.
 
-Candidates are long words with a digit. Those whose form or place settles what they are (vendor
-prefixes, assignments to a password; addresses, plain numbers, placeholders) are the labelled
-findings. A forest learns from them with the candidate's length, character mix and transitions,
+Candidates are long words with a digit and, whatever their length and characters, values of a
+vendor's form and values that follow the name of a credential. Those whose form or place settles
+what they are (vendor prefixes, assignments to a password; addresses, plain numbers, placeholders,
+common words) are the labelled findings. A forest learns from them with the candidate's length, character mix and transitions,
 dictionary coverage, path and neighbouring words, and decides about all candidates. Everything runs as
 DataFrame expressions and Spark's own forest.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.graph import stored
@@ -26,31 +27,45 @@ SHORTEST = 12
 MASK = "[secret]"
 
 _NAMES = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|credential)"
+_BETWEEN = r"""[\x00-\x20"'`<>,;]"""
+#: Ends with the name of a credential and a mark of assignment.
+_NAMED = _NAMES + r"\W*[=:]\s*$"
+#: A credential's name, the mark and a value in one word, also as a parameter of an address.
+_NAMED_VALUE = _NAMES[:4] + r"^(.*?" + _NAMES[4:].replace("(", "(?:") + r"\W*[=:])([^&]+)"
 _ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{20,}$|^xox[abprs]-|^sk-[0-9A-Za-z]{20,}$"
+#: The same within a word, after a key and before closing marks.
+_ISSUED_WORD = r"(?:^|[=:])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{20,}|sk-[0-9A-Za-z]{20,})[.!?)]*$|(?:^|[=:])xox[abprs]-"
 _HARMLESS = r"(?i)@|://|^www\.|^[0-9.,:/+()-]+$|example|placeholder|changeme|x{6,}|^\W*$"
+#: Could also be a word or a number of the text.
+_ORDINARY = r"^.{1,7}$|^\p{L}?[\p{Ll}\W]*$|^[\d\W]*$"
 _DIGESTS = r"(?i)(sha-?\d*|md5|commit|checksum|digest|uuid|isbn|doi)\W*$"
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Long words with a digit: doc_id, word (its number), value, before, after and path."""
-    words = F.split(F.coalesce("text", F.lit("")), r"""[\x00-\x20"'`<>,;]+""")
+    """Possible credentials: doc_id, word (its number), value, before, after and path."""
+    words = F.split(F.coalesce("text", F.lit("")), _BETWEEN + "+")
     near = lambda i: F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))))
     long = lambda w: (F.octet_length(w) >= SHORTEST) & w.rlike("[0-9]")
-    marked = F.filter(F.transform("words", lambda w, i: F.when(long(w), F.struct(
+    follows = lambda i: (i > 0) & F.get("words", i - 1).rlike("[=:]$") & near(i).rlike(_NAMED)
+    wanted = lambda w, i: (w != "") & (long(w) | w.rlike("[=:].") & w.rlike(_NAMED_VALUE) | w.rlike(_ISSUED_WORD) | follows(i))
+    marked = F.filter(F.transform("words", lambda w, i: F.when(wanted(w, i), F.struct(
         i.alias("word"), w.alias("value"), F.when(i > 0, near(i)).otherwise("").alias("before"),
         F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))), lambda x: x.isNotNull())
     found = docs.select("doc_id", F.coalesce(F.col(path), F.lit("")).alias("path"), words.alias("words")).select(
-        "doc_id", "path", marked.alias("found")).select("doc_id", "path", F.explode("found").alias("f")).select("doc_id", "path", "f.*")
+        "doc_id", "path", marked.alias("found"))
+    # Spark would repeat the split for every word in a filter it derives from an inner explode.
+    found = found.select("doc_id", "path", F.explode_outer("found").alias("f")).where("f is not null").select("doc_id", "path", "f.*")
     key = r"^([\w.-]*[=:])(?!//)(.+)$"
-    assigned = F.col("value").rlike(key)
+    part = lambda i: F.when(F.col("value").rlike(_NAMED_VALUE), F.regexp_extract("value", _NAMED_VALUE, i)).when(
+        F.col("value").rlike(key), F.regexp_extract("value", key, i))
+    value = F.regexp_replace(F.coalesce(part(2), "value"), r"[.!?)]+$", "")
     return found.select(
-        "doc_id", "path", F.col("word").cast("long").alias("word"),
-        F.when(assigned, F.concat_ws(" ", "before", F.regexp_extract("value", key, 1))).otherwise(F.col("before")).alias("before"),
-        F.regexp_replace(F.when(assigned, F.regexp_extract("value", key, 2)).otherwise(F.col("value")), r"[.!?)]+$", "").alias("value"),
-        "after").where(F.octet_length("value") >= SHORTEST).where(F.col("value").rlike("[0-9]"))
+        "doc_id", "path", F.col("word").cast("long").alias("word"), F.concat_ws(" ", "before", part(1)).alias("before"),
+        value.alias("value"), "after").where(F.col("value") != "").where(
+        long(F.col("value")) | F.col("value").rlike(_ISSUED) | F.col("before").rlike(_NAMED))
 
 
-def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
+def _features(found: DataFrame, dictionary: list[str], common: Column) -> DataFrame:
     """The forest's inputs."""
     size = F.length("value")
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
@@ -61,7 +76,7 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "length": size, "digits": share("[0-9]"), "upper": share("[A-Z]"), "lower": share("[a-z]"), "hex": share("[0-9a-f]"),
         "changes": share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"),
         "distinct": F.size(F.array_distinct(F.split("value", ""))) / size,
-        "coverage": covered, "named": F.col("before").rlike(_NAMES), "assigned": F.col("before").rlike(r"[=:]\s*$"),
+        "coverage": covered, "common": common, "named": F.col("before").rlike(_NAMES), "assigned": F.col("before").rlike(r"[=:]\s*$"),
         "digest": F.col("before").rlike(_DIGESTS), "sentence": F.col("after").rlike(r"^[a-z]+$"),
         "trial_path": F.col("path").rlike(r"(?i)test|sample|example|fixture|doc"),
     }
@@ -76,13 +91,14 @@ def score_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
     repeated findings.
     """
     found = stored(candidates(docs, path), "candidates")
-    named = F.col("before").rlike(_NAMES + r"\W*[=:]\s*$")
-    harmless = F.col("value").rlike(_HARMLESS) | F.col("before").rlike(_DIGESTS)
-    label = F.when(F.col("value").rlike(_ISSUED), 1.0).when(harmless, 0.0).when(named, 1.0)
     near = F.explode(F.split(F.lower(F.concat_ws(" ", "before", "after")), " "))
-    usual = found.select(near.alias("w")).where("w rlike '^[a-z]{4,}$'").groupBy("w").count().orderBy(
-        F.desc("count"), "w").limit(DICTIONARY).collect()
-    found = stored(_features(found, [r["w"] for r in usual]).withColumn("label", label), "findings")
+    seen = found.select(near.alias("w")).groupBy("w").count().orderBy(F.desc("count"), "w")
+    usual = [r["w"] for r in seen.where("w rlike '^[a-z]{4,}$'").limit(DICTIONARY).collect()]
+    short = [r["w"] for r in seen.where("w rlike '^[a-z]{1,3}$'").limit(DICTIONARY).collect()]
+    common = F.lower("value").isin(usual + short)
+    harmless = F.col("value").rlike(_HARMLESS) | F.col("before").rlike(_DIGESTS) | common
+    label = F.when(F.col("value").rlike(_ISSUED), 1.0).when(harmless, 0.0).when(F.col("before").rlike(_NAMED), 1.0)
+    found = stored(_features(found, usual, common).withColumn("label", label), "findings")
 
     kinds = dict(found.where("label is not null").groupBy("label").count().collect())
     if len(kinds) < 2:
@@ -98,12 +114,19 @@ def score_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, path: str = "source", least: float = 0.5) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced; other rows and columns stay as they are."""
+    """``docs`` with every credential in ``text`` replaced; other rows and columns stay as they are.
+
+    A credential that could be an ordinary word or number is replaced only after a credential's
+    name, any other wherever it stands in its text.
+    """
     secrets = score_secrets(docs, path).where(F.col("score") >= least).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("value"), False).alias("_secrets"))
     masked = docs.join(stored(secrets, "secrets"), "doc_id", "left")
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(
-        F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK))))
+    place = lambda secret: F.concat(
+        F.lit(_NAMES + rf"(\W*[=:]{_BETWEEN}*)\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    hide = lambda text, secret: F.when(
+        secret.rlike(_ORDINARY), F.regexp_replace(text, place(secret), F.lit("$1$2" + MASK))).otherwise(F.replace(text, secret, F.lit(MASK)))
+    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.aggregate("_secrets", F.col("text"), hide))
     return masked.withColumn("text", text).select(*docs.columns)
 
 
@@ -111,5 +134,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document: place, score, first characters and fingerprint."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "source")
     return score_secrets(docs).where("score >= 0.5").select(
-        "doc_id", "word", "score", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("preview"),
+        "doc_id", "word", "score", F.concat(F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 3))), F.lit("...")).alias("preview"),
         F.sha2("value", 256).alias("fingerprint"))
