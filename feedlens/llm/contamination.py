@@ -1,94 +1,120 @@
 """Benchmark items that occur in training texts, also as edited copies.
 
-Word 4-grams of the items are seeds. The corpus is read once: a bitmap of fixed size drops most
-n-grams that are no seed, and the rest join the seeds exactly. Seeds that are common in the corpus
-although their item as a whole is not (stock phrases) start no comparison. Where a seed is left,
-the item and the surrounding text are aligned word by word with the Smith-Waterman recurrence. The
-score is the best local alignment's share of a perfect one.
+The items are the small side: every task holds an index of their word pairs and reads its texts
+once. Where a few pairs of an item stand close together, and the text around them shares enough
+words with the item to reach the wanted score, both are aligned word by word with the
+Smith-Waterman recurrence. No pair is too common to count. The score is the best local alignment's
+share of a perfect one.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.graph import stored
-from feedlens.llm.tokens import ALPHANUMERIC, ngrams, text_slices, words
+from feedlens.llm.tokens import ALPHANUMERIC, list_column, ngrams, text_slices, words
 from feedlens.sources.tables import table_path
 
-SEED_WORDS = 4
+#: Fewest words of an item that is looked for.
+SHORTEST = 4
 #: Smallest score of a reported copy.
 SCORE = 0.5
 #: Penalty of a replaced, added or missing word; a common word earns 1.
 EDIT = 0.5
-#: A seed in at most so many text regions is always rare.
-RARE = 50
+#: Word pairs of an item that start a comparison; a run of four words has as many.
+PAIRS = 3
+#: Most alignments a task remembers for equal stretches of text.
+_KNOWN = 50_000
 _BITS = 24
 
 
-def _item_seeds(items: DataFrame, size: int) -> DataFrame:
-    """item_id, its word hashes and its distinct n-grams. Shorter items have none."""
+def _item_words(items: DataFrame) -> DataFrame:
+    """item_id and its word hashes."""
 
     def describe(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 found = words(part.column("text"), ALPHANUMERIC)
-                rows = [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("item_id"), pa.array([r.view(np.int64) for r in rows], pa.list_(pa.int64())),
-                     pa.array([np.unique(ngrams(r, size)).view(np.int64) for r in rows], pa.list_(pa.int64()))],
-                    ["item_id", "item_words", "seeds"])
+                    [part.column("item_id"), list_column(found.hashes.view(np.int64), np.diff(found.bounds), pa.int64())],
+                    ["item_id", "item_words"])
 
     kept = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    return kept.mapInArrow(describe, "item_id long, item_words array<long>, seeds array<long>")
-
-
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bit for each value of the seeds' first 24 bits."""
-
-    def mark(batches):
-        bits = np.zeros(1 << _BITS, dtype=bool)
-        for batch in batches:
-            bits[batch.column("seed").to_numpy().view(np.uint64) >> np.uint64(64 - _BITS)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
-
-    return seeds.mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8)).treeReduce(np.bitwise_or)
-
-
-def _regions(docs: DataFrame, bits: np.ndarray, size: int, margin: int) -> DataFrame:
-    """Stretches of text around likely seeds: doc_id, first word's number, word hashes, n-grams."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def find(batches):
-        likely = np.unpackbits(shared.value).view(bool)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                found = words(part.column("text"), ALPHANUMERIC)
-                grams = ngrams(found.hashes, size)
-                at = np.flatnonzero(likely[grams >> np.uint64(64 - _BITS)])
-                row = np.searchsorted(found.bounds, at, side="right") - 1
-                inside = at + size <= found.bounds[row + 1]
-                at, row = at[inside], row[inside]
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (row[1:] != row[:-1]) | (np.diff(at) > margin)
-                cuts = np.append(np.flatnonzero(new), len(at))
-                ids, first, texts, seeds = [], [], [], []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    start = max(found.bounds[row[a]], at[a] - margin)
-                    end = min(found.bounds[row[a] + 1], at[b - 1] + size + margin)
-                    ids.append(row[a])
-                    first.append(start - found.bounds[row[a]])
-                    texts.append(found.hashes[start:end].view(np.int64))
-                    seeds.append(np.unique(grams[at[a:b]]).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(ids, pa.int64())), pa.array(first, pa.int64()),
-                     pa.array(texts, pa.list_(pa.int64())), pa.array(seeds, pa.list_(pa.int64()))],
-                    ["doc_id", "first_word", "region", "seeds"])
-
-    kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return kept.mapInArrow(find, "doc_id long, first_word long, region array<long>, seeds array<long>")
+    return kept.mapInArrow(describe, "item_id long, item_words array<long>")
+
+
+class ItemIndex:
+    """The items' words, and for each word pair the items that hold it."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], score: float):
+        self.ids = [x[0] for x in items]
+        self.words = [x[1] for x in items]
+        self.distinct = [np.unique(x) for x in self.words]
+        self.score = score
+        self.sizes = np.array([len(x) for x in self.words])
+        # An alignment that scores half of a perfect one spans at most twice the item's words.
+        self.spans = np.ceil(self.sizes * (1 + (1 - score) / EDIT)).astype(np.int64)
+        # With a third of the words replaced, a third of the pairs less one are left.
+        self.needed = np.clip(-(-self.sizes // 3) - 1, 1, PAIRS)
+        pairs = [np.unique(ngrams(x, 2)) for x in self.words]
+        owner = np.repeat(np.arange(len(items)), [len(x) for x in pairs])
+        joined = np.concatenate(pairs)
+        order = np.argsort(joined, kind="stable")
+        self.owner = owner[order]
+        self.pairs, first = np.unique(joined[order], return_index=True)
+        self.at = np.append(first, len(joined))
+        self.likely = np.zeros(1 << _BITS, dtype=bool)
+        self.likely[self.pairs >> np.uint64(64 - _BITS)] = True
+
+    def places(self, hashes: np.ndarray, bounds: np.ndarray):
+        """Row, item, first and last word (exclusive) of the stretches worth a comparison."""
+        grams = ngrams(hashes, 2)
+        at = np.flatnonzero(self.likely[grams >> np.uint64(64 - _BITS)])
+        pair = np.minimum(np.searchsorted(self.pairs, grams[at]), len(self.pairs) - 1)
+        row = np.searchsorted(bounds, at, side="right") - 1
+        right = (self.pairs[pair] == grams[at]) & (at + 2 <= bounds[row + 1])
+        at, pair, row = at[right], pair[right], row[right]
+        sizes = self.at[pair + 1] - self.at[pair]
+        item = self.owner[np.repeat(self.at[pair] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        at, row = np.repeat(at, sizes), np.repeat(row, sizes)
+        order = np.lexsort((at, item, row))
+        at, row, item = at[order], row[order], item[order]
+        last = np.arange(len(at)) + self.needed[item] - 1
+        inside = last < len(at)
+        at_last = np.where(inside, last, 0)
+        close = inside & (row[at_last] == row) & (item[at_last] == item) & (at[at_last] - at < self.spans[item])
+        begin, end, row, item = at[close], at[at_last[close]] + 2, row[close], item[close]
+        new = np.ones(len(begin), dtype=bool)
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - end[:-1] > self.spans[item[1:]])
+        first = np.flatnonzero(new)
+        final = np.append(first[1:], len(begin))[: len(first)] - 1
+        row, item = row[first], item[first]
+        start = np.maximum(bounds[row], begin[first] - self.spans[item])
+        return zip(row.tolist(), item.tolist(), start.tolist(), np.minimum(bounds[row + 1], end[final] + self.spans[item]).tolist())
+
+    def can_reach(self, item: int, text: np.ndarray) -> bool:
+        """Whether an alignment with ``text`` could reach the score, by the words that both hold.
+
+        Neither side's best run, with 1 for a shared word and the penalty for any other, can be
+        below the alignment's score.
+        """
+        distinct, least = self.distinct[item], self.score * self.sizes[item]
+        at = np.minimum(np.searchsorted(distinct, text), len(distinct) - 1)
+        shared = distinct[at] == text
+        if _best_run(shared) < least:
+            return False
+        held = np.zeros(len(distinct), dtype=bool)
+        held[at[shared]] = True
+        return _best_run(held[np.searchsorted(distinct, self.words[item])]) >= least
+
+
+def _best_run(shared: np.ndarray) -> float:
+    total = np.concatenate([[0.0], np.cumsum(np.where(shared, 1.0, -EDIT))])
+    return float((total - np.minimum.accumulate(total)).max())
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
@@ -113,43 +139,49 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def _align_all(batches):
-    for batch in batches:
-        out = []
-        for i, first, region, item_id, item in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first_word", "region", "item_id", "item_words"))):
-            score, start, end = align(np.array(item), np.array(region))
-            out.append((i, item_id, score / len(item), first + start, first + end))
-        columns = list(zip(*out)) or [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["doc_id", "item_id", "score", "start_word", "end_word"])
-
-
-def benchmark_copies(docs: DataFrame, items: DataFrame, score: float = SCORE, size: int = SEED_WORDS) -> DataFrame:
+def benchmark_copies(docs: DataFrame, items: DataFrame, score: float = SCORE, size: int = SHORTEST) -> DataFrame:
     """doc_id, item_id, score, start_word and end_word of each item found in a document.
 
-    ``docs`` has doc_id and text, ``items`` item_id and text. An item's best place in a document
-    is reported once. Null and empty texts match nothing, and so do items of fewer than ``size``
-    words. Repeated documents or items do not repeat a result.
+    ``docs`` has doc_id and text, ``items`` item_id and text; the words of all items must fit in a
+    task's memory. An item's best place in a document is reported once. Null and empty texts match
+    nothing, and so do items of fewer than ``size`` words. Repeated documents or items do not
+    repeat a result.
     """
-    described = stored(_item_seeds(items.dropDuplicates(["item_id"]), size).where("size(seeds) > 0"), "items")
-    longest = described.agg(F.max(F.size("item_words"))).head()[0]
-    if longest is None:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, start_word long, end_word long")
-    seeds = described.select("item_id", F.explode("seeds").alias("seed"))
-    regions = stored(_regions(docs, _bitmap(seeds.select("seed")), size, longest).withColumn(
-        "region_id", F.xxhash64("doc_id", "first_word")), "regions")
-
-    hits = stored(regions.select("doc_id", "region_id", F.explode("seeds").alias("seed")).distinct().join(seeds, "seed"), "hits")
-    counts = hits.groupBy("item_id", "seed").agg(F.count("*").alias("regions"))
-    usual = counts.groupBy("item_id").agg(F.percentile_approx("regions", 0.75).alias("usual"))
-    rare = counts.join(usual, "item_id").where(f"regions <= greatest({RARE}, 4 * usual)").select("item_id", "seed")
-    pairs = hits.join(rare, ["item_id", "seed"]).select("doc_id", "region_id", "item_id").distinct()
-    compared = pairs.join(regions.dropDuplicates(["doc_id", "region_id"]).select("doc_id", "region_id", "first_word", "region"),
-                          ["doc_id", "region_id"]).join(described.select("item_id", "item_words"), "item_id")
-    aligned = compared.mapInArrow(_align_all, "doc_id long, item_id long, score double, start_word long, end_word long")
+    schema = "doc_id long, item_id long, score double, start_word long, end_word long"
+    described = _item_words(items.dropDuplicates(["item_id"])).where(F.size("item_words") >= max(size, 2)).collect()
+    if not described:
+        return docs.sparkSession.createDataFrame([], schema)
+    index = ItemIndex([(r[0], np.array(r[1], dtype=np.int64).view(np.uint64)) for r in described], score)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def find(batches):
+        index, known = shared.value, {}
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = words(part.column("text"), ALPHANUMERIC)
+                rows, out = [], []
+                for row, item, start, end in index.places(found.hashes, found.bounds):
+                    text = found.hashes[start:end]
+                    if not index.can_reach(item, text):
+                        continue
+                    key = item, hashlib.blake2b(text.tobytes(), digest_size=16).digest()
+                    best = known.get(key) or align(index.words[item], text)
+                    if len(known) < _KNOWN:
+                        known[key] = best
+                    reached, first, last = best
+                    if reached >= score * len(index.words[item]):
+                        before = start - int(found.bounds[row])
+                        rows.append(row)
+                        out.append((index.ids[item], reached / len(index.words[item]), before + first, before + last))
+                columns = list(zip(*out)) or [[]] * 4
+                kinds = [pa.int64(), pa.float64(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                    ["doc_id", "item_id", "score", "start_word", "end_word"])
+
+    kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     best = F.max_by(F.struct("start_word", "end_word"), F.struct("score", -F.col("start_word")))
-    return aligned.where(F.col("score") >= score).groupBy("doc_id", "item_id").agg(
+    return kept.mapInArrow(find, schema).groupBy("doc_id", "item_id").agg(
         F.max("score").alias("score"), best.alias("place")).select("doc_id", "item_id", "score", "place.start_word", "place.end_word")
 
 
