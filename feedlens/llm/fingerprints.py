@@ -18,8 +18,8 @@ _DIGITS = 6
 _ROOT = 64
 
 _FINGERPRINT = r"""
-transform(array(transform(split({text}, '(?<=\\n\\n)'), section ->
-  transform(array(transform(split(section, '(?<=\\n)'), paragraph ->
+transform(array(transform(filter(split({text}, '(?<=\\n\\n)'), s -> s != ''), section ->
+  transform(array(transform(filter(split(section, '(?<=\\n)'), p -> p != ''), paragraph ->
     transform(array(transform(regexp_extract_all(paragraph, '[^.!?]{{1,48}}+[.!?]*+|[.!?]++', 0), part -> sha2(part, 256))), leaves ->
       struct(sha2(array_join(leaves, ''), 256) as node, array_join(transform(leaves, leaf -> left(leaf, {digits})), '') as codes))[0])), paragraphs ->
     struct(sha2(array_join(paragraphs.node, ''), 256) as node, array_join(paragraphs.codes, ',') as codes))[0])), sections ->
@@ -56,8 +56,9 @@ def changed_paragraphs(a: str, b: str) -> Column:
 
     Equal sections are skipped whole. A paragraph that only one text has counts as changed.
     """
+    sides = f"split(substr(`{a}`, {_ROOT + 2}), ';'), split(substr(`{b}`, {_ROOT + 2}), ';')"
     return F.expr(f"""
-      flatten(transform(arrays_zip(split(substr(`{a}`, {_ROOT + 2}), ';') as x, split(substr(`{b}`, {_ROOT + 2}), ';') as y), (s, i) ->
+      flatten(transform(zip_with({sides}, (x, y) -> struct(x, y)), (s, i) ->
         if(s.x <=> s.y, array(), transform(filter(transform(
-          arrays_zip(split(s.x, ',') as x, split(s.y, ',') as y), (p, j) -> struct(i as section, j as paragraph, p.x <=> p.y as same)),
-          p -> not p.same), p -> struct(p.section, p.paragraph)))))""")
+          zip_with(coalesce(split(s.x, ','), array()), coalesce(split(s.y, ','), array()), (x, y) -> x <=> y),
+          (same, j) -> struct(i as section, j as paragraph, same)), p -> not p.same), p -> struct(p.section, p.paragraph)))))""")
