@@ -134,6 +134,11 @@ def _joined(left: list[dict], right: list[dict]) -> list[dict]:
     return out
 
 
+def _complete(ends_of: list[dict]) -> tuple[int, str]:
+    """The cheapest edits that make the turns a whole conversation."""
+    return min(ends_of[0][end] for end in _COMPLETE if end in ends_of[0])
+
+
 def _prepared(turns: DataFrame) -> DataFrame:
     """conv_id, turn, role and text, nulls of the last two as one space, and the text's digest."""
     return turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit(" ")).alias("role"),
@@ -164,7 +169,7 @@ def judged_turns(turns: DataFrame) -> DataFrame:
     return each.select(*keys, "copy", fault.alias("fault"))
 
 
-_PART = "conv_id {0}, known boolean, turn long, role string, digest binary, copy int, first string, last string, illegal long, edits string"
+_PART = "conv_id {0}, known boolean, turn long, role string, digest binary, copy int, first string, last string, illegal long, edits string, cost long, audit string"
 
 
 def _search_blocks(costs: Costs):
@@ -174,11 +179,14 @@ def _search_blocks(costs: Costs):
         roles = [r["role"][:1] for r in rows]
         legal = sum(a + b in ("su", "ua", "au") for a, b in zip(roles, roles[1:]))
         code = "".join((r if r and r in "sua" else "?") + letter[row["fault"]] for r, row in zip(roles, rows))
-        found = [[(end, *best) for end, best in sorted(ends.items())] for ends in cheapest_edits(code, costs)]
+        ends_of = cheapest_edits(code, costs)
+        found = [[(end, *best) for end, best in sorted(ends.items())] for ends in ends_of]
+        cost, audit = _complete(ends_of)
         edits = ";".join(",".join(f"{e}{cost}{done}" for e, cost, done in ends) for ends in found)
         at = rows[0]
         return {k: at[k] for k in ("conv_id", "turn", "role", "digest", "copy")} | {
-            "known": at["turn"] is not None, "first": roles[0], "last": roles[-1], "illegal": len(rows) - 1 - legal, "edits": edits}
+            "known": at["turn"] is not None, "first": roles[0], "last": roles[-1], "illegal": len(rows) - 1 - legal, "edits": edits,
+            "cost": cost, "audit": audit}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
@@ -198,8 +206,8 @@ def _search_blocks(costs: Costs):
 
 
 def _part_schema(batch: pa.RecordBatch) -> pa.Schema:
-    kinds = {"known": pa.bool_(), "turn": pa.int64(), "copy": pa.int32(), "digest": pa.binary(), "illegal": pa.int64()}
-    names = ["conv_id", "known", "turn", "role", "digest", "copy", "first", "last", "illegal", "edits"]
+    kinds = {"known": pa.bool_(), "turn": pa.int64(), "copy": pa.int32(), "digest": pa.binary(), "illegal": pa.int64(), "cost": pa.int64()}
+    names = ["conv_id", "known", "turn", "role", "digest", "copy", "first", "last", "illegal", "edits", "cost", "audit"]
     return pa.schema([(n, batch.schema.field(n).type if n == "conv_id" else kinds.get(n, pa.string())) for n in names])
 
 
@@ -221,7 +229,7 @@ def _join_blocks(parts: pd.DataFrame) -> pd.DataFrame:
     tables = [_read_edits(e) for e in parts["edits"]]
     while len(tables) > 1:
         tables = [_joined(*tables[i : i + 2]) if i + 1 < len(tables) else tables[i] for i in range(0, len(tables), 2)]
-    cost, edits = min(tables[0][0][end] for end in _COMPLETE if end in tables[0][0])
+    cost, edits = _complete(tables[0])
     return pd.DataFrame({"conv_id": parts["conv_id"].iloc[:1].to_numpy(), "illegal": [illegal], "cost": [cost], "audit": [edits]})
 
 
@@ -234,8 +242,12 @@ def repair_plans(judged: DataFrame, costs: Costs = Costs()) -> DataFrame:
     kind = judged.schema["conv_id"].dataType.simpleString()
     order = ["conv_id", F.col("turn").asc_nulls_first(), "role", "digest", "copy"]
     blocks = judged.repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = blocks.mapInArrow(_search_blocks(costs), _PART.format(kind))
-    return parts.groupBy("conv_id").applyInPandas(_join_blocks, f"conv_id {kind}, illegal long, cost long, audit string")
+    parts = stored(blocks.mapInArrow(_search_blocks(costs), _PART.format(kind)), "blocks")
+    columns = ("illegal", "cost", "audit")
+    sizes = parts.groupBy("conv_id").agg(F.count("*").alias("blocks"), *[F.max(c).alias(c) for c in columns])
+    long = parts.alias("p").join(sizes.where("blocks > 1").alias("s"), F.expr("p.conv_id <=> s.conv_id"), "left_semi")
+    joined = long.groupBy("conv_id").applyInPandas(_join_blocks, f"conv_id {kind}, illegal long, cost long, audit string")
+    return sizes.where("blocks = 1").select("conv_id", *columns).unionByName(joined)
 
 
 def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
