@@ -22,6 +22,8 @@ from feedlens.operators import posts as post_ops
 from feedlens.streaming import runner
 from feedlens.streaming.batches import BATCH_ID, BatchFolders
 
+#: Live archives write a folder a second.
+TIMER = {"processingTime": "1 second"}
 LIMIT_MARKER = "archive limit reached"
 COUNT_SCHEMA = T.StructType([T.StructField("posts", T.LongType())])
 
@@ -46,17 +48,24 @@ class ArchiveSink:
         spark = kept.sparkSession
         if self.limit is not None and self.archived_before(spark, batch_id) > self.limit:
             raise ArchiveLimitReached(f"{LIMIT_MARKER} before batch {batch_id}")
-        lines = post_ops.encode_json(kept).select("json").persist()
+        lines = post_ops.encode_json(kept).select("json")
+        if self.limit is None:
+            if not kept.isEmpty():
+                self._write(lines, batch_id)
+            return
+        lines = lines.persist()
         try:
             n = lines.count()
-            if n == 0:
-                return
-            out = lines.repartition(self.files) if self.files else lines
-            out.write.mode("overwrite").text(f"{self.archive}/{BATCH_ID}={batch_id}")
-            self.counts.write(spark.createDataFrame([(n,)], COUNT_SCHEMA), batch_id)
+            if n:
+                self._write(lines, batch_id)
+                self.counts.write(spark.createDataFrame([(n,)], COUNT_SCHEMA), batch_id)
         finally:
             lines.unpersist()
 
+    def _write(self, lines: DataFrame, batch_id: int) -> None:
+        out = lines.repartition(self.files) if self.files else lines
+        out.write.mode("overwrite").text(f"{self.archive}/{BATCH_ID}={batch_id}")
+
     def read_back(self, spark: SparkSession) -> DataFrame:
         """(id, json) for every archived line."""
         return read_archive(spark, self.archive)
@@ -83,14 +92,10 @@ def start_archive(posts: DataFrame, root: str, trigger: dict | None = None,
     return runner.start(writer, f"{root}/checkpoint", name, trigger), sink
 
 
-def finish_collection(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for a bounded collection; reaching the limit counts as a normal end."""
+def finish_collection(query: StreamingQuery, trigger: dict | None = None) -> None:
+    """Wait until the archive has caught up; reaching the limit counts as a normal end."""
     try:
-        query.awaitTermination(timeout_s)
+        runner.finish(query, trigger=trigger)
     except StreamingQueryException as exc:
         if LIMIT_MARKER not in str(exc):
             raise
-        return
-    err = query.exception()
-    if err is not None and LIMIT_MARKER not in str(err):
-        raise err

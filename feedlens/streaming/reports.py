@@ -8,8 +8,8 @@ state (complete mode).
 
 Publishing happens in ``foreachBatch`` sinks that write per-batch folders (see
 ``feedlens.streaming.batches``); an empty micro-batch publishes nothing. Keyed totals are
-upserted: the sink writes the changed keys with their new totals, and the table view is the
-row of each key's highest batch.
+upserted: the sink stores the changed keys with their new totals, and superseded rows are
+compacted away while the stream runs (see ``feedlens.streaming.totals``).
 
 The capped reports use that counts never decrease. A key outside the current top ten (or
 outside the hundred smallest frequent addresses) that did not change cannot overtake the
@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators import logs, sketches
 from feedlens.streaming import runner
 from feedlens.streaming.batches import BatchFolders
+from feedlens.streaming.totals import TotalsTable
 
 SIZE_STATS_SCHEMA = T.StructType(
     [
@@ -75,13 +76,16 @@ class SizeStatsSink:
 class CodeCountsSink:
     """Publishes the hundred smallest codes of the complete code-count state."""
 
-    def __init__(self, root: str, cap: int = logs.CODE_REPORT_CAP):
+    def __init__(self, root: str, cap: int = logs.CODE_REPORT_CAP, keep_table: bool = False):
         self.published = BatchFolders(f"{root}/published", CODE_COUNTS_SCHEMA)
+        self.table = TotalsTable(f"{root}/table", ["response_code"], CODE_COUNTS_SCHEMA) if keep_table else None
         self.cap = cap
 
     def __call__(self, state: DataFrame, batch_id: int) -> None:
         if state.isEmpty():
             return
+        if self.table is not None:
+            self.table.update(state, batch_id)
         self.published.write(logs.cap_codes(state, self.cap), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -101,7 +105,7 @@ class KeyedTotalsSink:
                  keep_table: bool = True):
         self.key = key
         self.rank = rank
-        self.table = BatchFolders(f"{root}/table", schema) if keep_table else None
+        self.table = TotalsTable(f"{root}/table", [key], schema) if keep_table else None
         self.state = BatchFolders(f"{root}/state", schema)
         self.published = BatchFolders(f"{root}/published", schema)
 
@@ -110,7 +114,7 @@ class KeyedTotalsSink:
         try:
             empty = changed.isEmpty()
             if self.table is not None and not empty:
-                self.table.write(changed, batch_id)
+                self.table.update(changed, batch_id)
             if self.rank is None:
                 return
             spark = changed.sparkSession
@@ -126,7 +130,7 @@ class KeyedTotalsSink:
             changed.unpersist()
 
     def table_view(self, spark: SparkSession) -> DataFrame:
-        return self.table.latest_per_key(spark, [self.key])
+        return self.table.as_of(spark)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.published.latest(spark)
@@ -174,8 +178,9 @@ def start_size_stats(typed: DataFrame, root: str, trigger: dict | None = None) -
     return runner.start(writer, f"{root}/checkpoint", "running_size_stats", trigger), sink
 
 
-def start_code_counts(typed: DataFrame, root: str, trigger: dict | None = None) -> tuple[StreamingQuery, CodeCountsSink]:
-    sink = CodeCountsSink(root)
+def start_code_counts(typed: DataFrame, root: str, trigger: dict | None = None,
+                      keep_table: bool = False) -> tuple[StreamingQuery, CodeCountsSink]:
+    sink = CodeCountsSink(root, keep_table=keep_table)
     writer = _count(typed, "response_code").writeStream.outputMode("complete").foreachBatch(sink)
     return runner.start(writer, f"{root}/checkpoint", "running_code_counts", trigger), sink
 

@@ -19,17 +19,24 @@ def start(writer: DataStreamWriter, checkpoint: str, name: str, trigger: dict |
     return writer.start(path) if path else writer.start()
 
 
-def finish(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for catch-up queries to end; re-raise the first failure."""
+def is_timed(trigger: dict | None) -> bool:
+    """Whether queries with this trigger run until they are stopped."""
+    return "processingTime" in (trigger or CATCH_UP)
+
+
+def finish(*queries: StreamingQuery, trigger: dict | None = None) -> None:
+    """Wait until the queries have taken in all that has landed; re-raise the first failure.
+
+    Queries on a timer are then stopped; they go on from their checkpoints when started again.
+    """
     for q in queries:
-        q.awaitTermination(timeout_s)
+        if is_timed(trigger):
+            q.processAllAvailable()
+            q.stop()
+        else:
+            q.awaitTermination()
     for q in queries:
         err = q.exception()
         if err is not None:
             raise err
 
-
-def stop(*queries: StreamingQuery) -> None:
-    for q in queries:
-        if q.isActive:
-            q.stop()

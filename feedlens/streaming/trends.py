@@ -39,6 +39,8 @@ WINDOW = "5 minutes"
 SLIDE = "30 seconds"
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 30
+#: Live runs publish once a slide.
+TIMER = {"processingTime": SLIDE}
 DELAY = "30 seconds"
 DELAY_SECONDS = 30
 TOP_TAGS = 10
