@@ -8,9 +8,12 @@ live in one ``PipelineModel`` so a saved model scores new text exactly as it was
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +106,46 @@ def language_mix(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return scored.groupBy("cluster", "lang").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def label_records(model: PipelineModel, records: DataFrame) -> DataFrame:
+    """(record_id, cluster) for every record of a table or stream, repeats included."""
+    return _score(model, records.select("record_id", "text")).select("record_id", "cluster")
+
+
+def compare_cluster_counts(posts: DataFrame, counts: Sequence[int] = range(1, 11), max_iter: int = MAX_ITERATIONS,
+                           seed: int = SEED) -> DataFrame:
+    """For each number of clusters: the centres found and the squared distance of all posts to the nearest.
+
+    All models train on the same vectors, one per distinct post. A single cluster has their mean as
+    its centre. The distances follow from sums per
+    cluster, so one pass gives the costs of all models.
+    """
+    spark = posts.sparkSession
+    vectors = Pipeline(stages=featurizer_stages()).fit(posts.limit(0)).transform(distinct_posts(posts)).select("features").persist()
+    try:
+        if vectors.isEmpty():
+            return spark.createDataFrame([], "k INT, clusters INT, cost DOUBLE")
+        models = {k: KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol=f"k{k}", solver="row").fit(vectors)
+                  for k in counts if k > 1}
+        scored = vectors.withColumn("k1", F.lit(0))
+        for model in models.values():
+            scored = model.transform(scored)
+        values = F.unwrap_udt("features").getField("values")
+        scored = scored.withColumn("square", F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+        chosen = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("cluster")) for k in counts]))
+        rows = scored.select("features", "square", chosen.alias("c")).groupBy("c.k", "c.cluster").agg(
+            Summarizer.sum(F.col("features")).alias("total"), F.count(F.lit(1)).alias("posts"), F.sum("square").alias("square"))
+        centres = {k: model.clusterCenters() for k, model in models.items()}
+        costs = dict.fromkeys(counts, 0.0)
+        for r in rows.collect():  # one row per centre
+            total = r.total.toArray()
+            centre = total / r.posts if r.k == 1 else centres[r.k][r.cluster]
+            costs[r.k] += max(0.0, r.square - 2 * float(centre @ total) + r.posts * float(centre @ centre))
+        found = [(k, len(centres.get(k, [None])), costs[k]) for k in counts]
+        return spark.createDataFrame(found, "k INT, clusters INT, cost DOUBLE")
+    finally:
+        vectors.unpersist()
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Save featuriser settings and centres; an existing path is refused unless overwriting."""
     writer = model.write()

@@ -8,7 +8,8 @@ from feedlens.operators import clustering as ml
 from feedlens.operators import posts as post_ops
 from feedlens.operators.schema import schema_rows
 from feedlens.session import new_run_dir
-from feedlens.sources import read_table
+from feedlens.sources import POSTS_SCHEMA, read_table
+from feedlens.streaming.archive import read_archive
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def cluster_kept_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.assign(ml.train(kept), kept)
 
 
+def compare_cluster_counts(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """How well one to ``most`` text clusters fit the posts."""
+    return ml.compare_cluster_counts(_posts(spark, data_dir), range(1, most + 1))
+
+
 def profile_and_cluster_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the keyword archive, then profile and cluster it as a later job would.
 
@@ -72,7 +78,9 @@ def profile_and_cluster_posts(spark: SparkSession, data_dir: str, output_dir: st
 
     root = (output_dir or new_run_dir(spark, "profile_and_cluster_posts")).rstrip("/")
     archive_kept_posts(spark, data_dir, output_dir=f"{root}/collect")
-    archive = spark.read.json(f"{root}/collect/archive/archive").drop("batch_id")
+    lines = read_archive(spark, f"{root}/collect/archive/archive")
+    archive = spark.createDataFrame([], POSTS_SCHEMA) if lines.isEmpty() else spark.read.json(
+        f"{root}/collect/archive/archive").drop("batch_id")
     archive.createOrReplaceTempView("posts_archive")
     schema_rows(spark, archive.schema).write.mode("errorifexists").parquet(f"{root}/schema")
     post_ops.post_preview(archive).write.mode("errorifexists").parquet(f"{root}/preview")

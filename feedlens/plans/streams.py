@@ -17,10 +17,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators import clustering
 from feedlens.session import new_run_dir
 from feedlens.sources import read_table
 from feedlens.sources.streams import land_slices, time_slices
-from feedlens.streaming import archive, history, ingest, reports, runner, trends
+from feedlens.streaming import archive, history, ingest, labels, reports, runner, trends
 
 PARTS = 4
 # Files of the landing folder per micro-batch, so one landed span gives several batches.
@@ -307,6 +308,24 @@ def trending_hashtags_feed(spark: SparkSession, data_dir: str, output_dir: str |
     return sink.result(spark)
 
 
+def label_feed_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                      parts: int = PARTS, trigger: dict | None = None) -> DataFrame:
+    """Label each record of the raw feed with its text cluster as it arrives.
+
+    The model is trained on the stored posts and saved. The stream loads it, as a job of its own
+    would, and appends (record_id, cluster) to the ``labels`` table exactly once.
+    """
+    root = _root(spark, output_dir, "label_feed_stream")
+    clustering.save_model(clustering.train(read_table(spark, data_dir, "posts")), f"{root}/model")
+    replay = _feed_replay(spark, data_dir, root, parts)
+    while not replay.done:
+        _ingest_feed(spark, replay, root, replay.half())
+        q = labels.start_labelling(ingest.typed_feed_stream(spark, f"{root}/typed"), f"{root}/model", f"{root}/labels",
+                                   f"{root}/checkpoints/labels", trigger)
+        runner.finish(q, trigger=trigger)
+    return spark.read.schema(labels.LABEL_SCHEMA).parquet(f"{root}/labels")
+
+
 # --- the post archive --------------------------------------------------------------------
 
 def _archive_rounds(spark: SparkSession, data_dir: str, root: str, parts: int, rounds: list, trigger: dict | None,

@@ -15,6 +15,8 @@ import pytest
 from feedlens.plans import logs as log_jobs
 from feedlens.plans import posts as post_jobs
 from feedlens.plans import streams as stream_jobs
+from feedlens.plans import tags as tag_jobs
+from feedlens.plans import traffic as traffic_jobs
 
 CASES = {
     "parse_access_log": (log_jobs.parse_access_log, log_jobs.PARSED_ACCESS_LOG),
@@ -38,6 +40,10 @@ CASES = {
     "hashtags_per_language": (post_jobs.hashtags_per_language, post_jobs.HASHTAGS_PER_LANGUAGE),
     "users_with_posts": (post_jobs.users_with_posts, post_jobs.USERS_WITH_POSTS),
     "user_post_counts": (post_jobs.user_post_counts, post_jobs.USER_POST_COUNTS),
+    "client_visits": (traffic_jobs.client_visits, traffic_jobs.CLIENT_VISITS),
+    "traffic_sources": (traffic_jobs.traffic_sources, traffic_jobs.TRAFFIC_SOURCES),
+    "hashtag_pairs": (tag_jobs.hashtag_pairs, tag_jobs.HASHTAG_PAIRS),
+    "event_time_late_posts": (tag_jobs.event_time_late_posts, tag_jobs.EVENT_TIME_LATE_POSTS),
     "sliding_hashtag_counts": (stream_jobs.sliding_hashtag_counts, stream_jobs.SLIDING_HASHTAG_COUNTS),
 }
 
