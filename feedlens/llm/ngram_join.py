@@ -13,9 +13,11 @@ Steps:
    prefix. Shingles of one document alone are left out of it; most documents then have no prefix.
 3. Compare every class with the centre of each of its prefix shingles. A group of thousands of
    near copies needs a few comparisons for each member, not one for each pair.
-4. Compare the remaining pairs exactly: those that share a prefix shingle and are still in
-   different components. Counts of shingles in 64 parts of the hash space bound what two sets can
-   share, which rules out most pairs of copies that were edited in different places.
+4. Compare the remaining pairs exactly: those that still lie in different components. What two of
+   them share must also lie in different components, so only such shingles are counted, exactly
+   this time. Most copies that were edited in many places have too few of them and drop out; the
+   others are paired by their rarest. Counts in 64 parts of the hash space bound what two sets can
+   share and rule out most of these pairs too.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -171,6 +173,37 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _foreign_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that may link with a set of another component, each with its rarest-first prefix.
+
+    ``sets`` has set_id, label, n and shingles. Only shingles that other components hold too can be
+    shared with them. ``common`` counts these, and ``cells`` counts them in 64 parts of the hash
+    space. A set with fewer of them than the similarity takes is left out. Their exact counts give
+    the order, whatever the size of the corpus.
+    """
+
+    def describe(batches):
+        for batch in batches:
+            cells, prefixes = [], []
+            for n, held in zip(batch.column("n").to_pylist(), batch.column("held")):
+                tokens = held.values.field("token").to_numpy()
+                order = np.lexsort((tokens, held.values.field("sets").to_numpy()))
+                cells.append(np.bincount((tokens.view(np.uint64) >> np.uint64(58)).astype(np.int64), minlength=64))
+                prefixes.append(tokens[order[: len(tokens) - -(-percent * n // 100) + 1]])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("set_id", "label", "n", "common")), pa.array(cells, pa.list_(pa.int32())),
+                 pa.array(prefixes, pa.list_(pa.int64()))], ["set_id", "label", "n", "common", "cells", "prefix"])
+
+    owned = sets.select("set_id", "label", F.explode("shingles").alias("token"))
+    foreign = owned.groupBy("token").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("sets")).where("low != high")
+    held = owned.select("set_id", "token").join(foreign.select("token", "sets"), "token").groupBy("set_id").agg(
+        F.collect_list(F.struct("token", "sets")).alias("held"))
+    held = held.withColumn("common", F.size("held").cast("long")).join(sets.select("set_id", "label", "n"), "set_id")
+    return held.where(f"100 * common >= {percent} * n").mapInArrow(
+        describe, "set_id long, label long, n long, common long, cells array<int>, prefix array<long>")
+
+
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -198,14 +231,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     links = stored(_verified(near, sets, percent), "similar")
 
     groups = components(links)
-    labelled = tokens.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    labelled = tokens.select("set_id", "token").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
-    # tokens of the very same sets give the same pairs, so one of them is enough
-    mixed = labelled.groupBy("token").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("sets"),
-        F.bit_xor(F.xxhash64("set_id")).alias("members")).where("low != high")
-    mixed = mixed.groupBy("sets", "members").agg(F.min("token").alias("token"))
-    open_tokens = stored(labelled.join(mixed.select("token"), "token").join(sets.select("set_id", "cells"), "set_id"), "open")
+    mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    left_open = labelled.join(mixed.select("token"), "token", "left_semi").select("set_id", "label").distinct()
+    places = stored(_foreign_prefixes(sets.select("set_id", "n", "shingles").join(left_open, "set_id"), percent), "open")
+    open_tokens = places.select("set_id", "label", "n", "common", "cells", F.posexplode("prefix").alias("at", "token"))
     shared = "aggregate(zip_with(x.cells, y.cells, (a, b) -> least(a, b)), 0, (sum, c) -> sum + c)"
     near_enough = f"{fits('x', 'y')} and {100 + percent} * {shared} >= {percent} * (x.n + y.n)"
     rest = (open_tokens.alias("x").join(open_tokens.alias("y"), F.expr(f"x.token = y.token and x.label < y.label and {near_enough}"))
