@@ -26,30 +26,41 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model, idf = language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, idf).where("lang_pred != 'und'")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    found = identify_languages(docs.select(rest, "text"), model, idf).where("lang_pred != 'und'")
+    lang = F.coalesce("rest.lang", "lang_pred").alias("lang")
+    return found.select(*(F.col("text") if c == "text" else lang if c == "lang" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id.
+    """Keep the document with the smallest id of each near-duplicate group.
 
-    Documents with a null id all stay.
+    Where ids are null or repeat, a hash of id and text stands for the id, so each such row is
+    judged by its own text. Rows that repeat in id and text are one document.
     """
-    groups = stored(similar_groups(docs), "groups")
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    shared = stored(docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 or id is null").select("id"), "shared_ids")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("key"), "text", F.lit(False).alias("hashed"))
+    if not shared.isEmpty():
+        hashed = F.col("mark").isNotNull()
+        rows = rows.drop("hashed").join(shared.withColumn("mark", F.lit(1)), F.expr("key <=> id"), "left").select(
+            "row", F.when(hashed, F.xxhash64("key", "text")).otherwise(F.col("key")).alias("key"), "text", hashed.alias("hashed"))
+    groups = stored(similar_groups(rows.select(F.col("key").alias("doc_id"), "text")), "groups")
+    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct(), "copies")
+    kept = rows.join(copies, "key", "left_anti")
+    if not shared.isEmpty():
+        kept = kept.where("not hashed").unionByName(kept.where("hashed").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or an edited copy of one."""
+    """Drop documents that hold a benchmark item or an edited copy of one.
+
+    A hash of its text stands for each document, so null and repeated ids do not matter.
+    """
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = stored(benchmark_copies(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("key"))
+    leaks = benchmark_copies(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("key"))
+    return rows.join(stored(leaks.distinct(), "leaks"), "key", "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -46,11 +46,12 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     modification date differs from the response's) or ``missing`` (no earlier response, or a null
     address or time); only resolved revisits have a body. A response at the very time of a
     revisit counts as earlier, and of several at one time the largest record_id counts. Rows
-    that repeat a record_id are one capture.
+    that repeat a record_id are one capture. Of headers whose names differ in letter case only, the
+    largest value counts.
     """
-    lower = F.map_from_entries(F.array_distinct(F.transform(
-        F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    lower = F.expr("""map_from_entries(transform(
+        array_distinct(transform(map_keys(coalesce(headers, map())), k -> lower(k))),
+        name -> struct(name, array_max(map_values(map_filter(headers, (k, v) -> lower(k) = name))))))""")
     slim = captures.where("kind in ('response', 'revisit')").select(
         "record_id", "url", canonical_url(F.col("url")).alias("address"), "captured_at", "kind", lower.alias("headers"))
     slim = stored(slim.dropDuplicates(["record_id"]).withColumn("hour", F.date_trunc("hour", "captured_at")), "captures")
@@ -76,5 +77,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.col("record_id").alias("wanted"), lower.alias("kept"), "body").dropDuplicates(["wanted"])
     changed = F.map_filter("sent", lambda k, v: ~k.isin(BODY_HEADERS))
     merged = F.map_concat(F.map_filter("kept", lambda k, v: ~F.map_contains_key(changed, k)), changed)
-    return revisits.withColumn("wanted", wanted).join(responses, "wanted", "left").select(
-        "record_id", "url", "captured_at", "response_id", "outcome", F.coalesce(merged, "sent").alias("headers"), "body")
+    revisits = stored(revisits.withColumn("wanted", wanted), "revisits")
+    columns = ["record_id", "url", "captured_at", "response_id", "outcome"]
+    resolved = revisits.where("wanted is not null").join(responses, "wanted", "left").select(
+        *columns, F.coalesce(merged, "sent").alias("headers"), "body")
+    return resolved.unionByName(revisits.where("wanted is null").select(
+        *columns, F.col("sent").alias("headers"), F.lit(None).cast(captures.schema["body"].dataType).alias("body")))

@@ -22,8 +22,10 @@ from feedlens.llm.tokens import text_bytes, text_slices
 from feedlens.sources.tables import table_path
 
 FEATURES = 1 << 13
-#: Most labelled texts used for training.
+#: About the most labelled texts used for training.
 TRAINING_TEXTS = 6000
+#: Texts of a rare language that are used beyond its share.
+TEXTS_EACH = 50
 
 
 def _counts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -70,21 +72,20 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((1 + total[-1]) / (1 + total[:-1])) + 1
 
 
-def _train(rows: list[tuple[np.ndarray, int]], classes: int, rate=0.5, beta=1.0, l1=0.02, l2=0.01, passes=3) -> np.ndarray:
-    """Class weights learned online, one example at a time."""
+def _train(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, rate=0.5, beta=1.0, l1=0.02, l2=0.01, passes=3) -> np.ndarray:
+    """Class weights learned online from examples of (features, values, class)."""
     z, n = np.zeros((FEATURES, classes)), np.zeros((FEATURES, classes))
 
     def weights(at):
         return np.where(np.abs(z[at]) <= l1, 0, (np.sign(z[at]) * l1 - z[at]) / ((beta + np.sqrt(n[at])) / rate + l2))
 
     for _ in range(passes):
-        for x, y in rows:
-            at = np.flatnonzero(x)
+        for at, x, y in rows:
             w = weights(at)
-            p = np.exp(w.T @ x[at] - np.max(w.T @ x[at]))
+            p = np.exp(w.T @ x - np.max(w.T @ x))
             p /= p.sum()
             p[y] -= 1
-            g = x[at][:, None] * p
+            g = x[:, None] * p
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / rate * w
             n[at] += g * g
     return weights(slice(None))
@@ -96,28 +97,34 @@ def _softmax(scores: np.ndarray, temperature: float) -> np.ndarray:
 
 
 def train_language_model(labelled: DataFrame, idf: np.ndarray, most: int = TRAINING_TEXTS) -> dict | None:
-    """Fit on at most about ``most`` rows (doc_id, text, lang), chosen by a hash of text and id.
+    """Fit on about ``most`` rows (doc_id, text, lang), chosen by a hash of id and text length.
 
-    Returns the languages, weights and temperature, or None without labelled rows.
+    Each language gives its share of them, a rare one up to TEXTS_EACH. Returns the languages,
+    weights and temperature, or None without labelled rows.
     """
     totals = labelled.groupBy("lang").count().orderBy("lang").collect()
     languages = [x["lang"] for x in totals]
     if not languages:
         return None
-    order = F.xxhash64("doc_id", F.length("text"))
-    share = most / max(most, sum(x["count"] for x in totals))
-    sample = labelled.withColumn("at", order).where(F.pmod("at", F.lit(1 << 20)) < int(share * (1 << 20)))
+    total = sum(x["count"] for x in totals)
+    share = F.element_at(F.create_map(*(F.lit(x) for t in totals for x in (
+        t["lang"], int(min(1.0, max(most / total, TEXTS_EACH / t["count"])) * (1 << 52))))), F.col("lang"))
+    sample = labelled.withColumn("at", F.xxhash64("doc_id", F.length("text"))).where(F.pmod("at", F.lit(1 << 52)) < share)
 
     def fit(batches):
         rows = []
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows += [(_weighted(c, idf).astype(np.float32), languages.index(y))
-                         for c, y in zip(_counts(part.column("text")), part.column("lang").to_pylist())]
+                for counts, lang in zip(_counts(part.column("text")), part.column("lang").to_pylist()):
+                    x = _weighted(counts, idf).astype(np.float32)
+                    at = np.flatnonzero(x).astype(np.int32)
+                    rows.append((at, x[at], languages.index(lang)))
+        if not rows:
+            return
         kept_out = rows[::5] if len(rows) >= 50 else rows
         weights = _train([r for i, r in enumerate(rows) if i % 5] if len(rows) >= 50 else rows, len(languages))
-        scores = np.array([x @ weights for x, _ in kept_out])
-        right = np.array([y for _, y in kept_out])
+        scores = np.array([x @ weights[at] for at, x, _ in kept_out])
+        right = np.array([y for *_, y in kept_out])
         grid = np.geomspace(0.05, 20, 60)
         loss = [-np.log(_softmax(scores, t)[np.arange(len(right)), right] + 1e-12).mean() for t in grid]
         out = io.BytesIO()
@@ -125,8 +132,10 @@ def train_language_model(labelled: DataFrame, idf: np.ndarray, most: int = TRAIN
         yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], ["model"])
 
     one_task = sample.select("at", "text", "lang").repartition(1).sortWithinPartitions("at", "text")
-    fitted = one_task.mapInArrow(fit, "model binary").collect()[0]
-    with np.load(io.BytesIO(bytes(fitted[0]))) as found:
+    fitted = one_task.mapInArrow(fit, "model binary").collect()
+    if not fitted:
+        return None
+    with np.load(io.BytesIO(bytes(fitted[0][0]))) as found:
         return {"languages": languages, "weights": found["weights"], "temperature": float(found["temperature"])}
 
 
@@ -134,7 +143,8 @@ def identify_languages(docs: DataFrame, model: dict | None, idf: np.ndarray) ->
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language.
 
     Whole texts are read. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text without a model.
+    every text without a model. Columns of ``docs`` that have one of these names are replaced, and a
+    column ``_letters`` is left out. Repeated rows stay.
     """
     fields = [f for f in docs.schema if f.name not in ("lang_pred", "score", "_letters")]
     shared = docs.sparkSession.sparkContext.broadcast((model, idf))

@@ -117,17 +117,21 @@ def mask_secrets(docs: DataFrame, path: str = "source", least: float = 0.5) -> D
     """``docs`` with every credential in ``text`` replaced; other rows and columns stay as they are.
 
     A credential that could be an ordinary word or number is replaced only after a credential's
-    name, any other wherever it stands in its text.
+    name, any other wherever it stands in its text. Texts are told apart by a 64-bit hash, so null
+    and repeated ids do not matter.
     """
-    secrets = score_secrets(docs, path).where(F.col("score") >= least).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("value"), False).alias("_secrets"))
-    masked = docs.join(stored(secrets, "secrets"), "doc_id", "left")
+    key = F.xxhash64(F.col("text").cast("string"))
+    texts = docs.select(key.alias("doc_id"), "text", path)
+    secrets = score_secrets(texts, path).where(F.col("score") >= least).groupBy(F.col("doc_id").alias("key")).agg(
+        F.sort_array(F.collect_set("value"), False).alias("secrets"))
+    masked = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"), "text", key.alias("key")).join(
+        stored(secrets, "secrets"), "key", "left")
     place = lambda secret: F.concat(
         F.lit(_NAMES + rf"(\W*[=:]{_BETWEEN}*)\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     hide = lambda text, secret: F.when(
         secret.rlike(_ORDINARY), F.regexp_replace(text, place(secret), F.lit("$1$2" + MASK))).otherwise(F.replace(text, secret, F.lit(MASK)))
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.aggregate("_secrets", F.col("text"), hide))
-    return masked.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(F.aggregate("secrets", F.col("text"), hide)).alias("text")
+    return masked.select(*(text if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
