@@ -38,7 +38,7 @@ from feedlens.sources.tables import table_path
 
 SHINGLE = 5
 PERCENT = 75
-_RANGES = 128
+_RANGES = 256
 _CELL_BITS = 32
 _SLOT_BITS = 25
 
@@ -80,7 +80,7 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
                     [pa.array(range(_RANGES), pa.int32()), pa.array(blobs, pa.binary())], ["part", "gaps"])
 
     def count(batches):
-        at, seen = None, np.zeros(cells_each, dtype=np.uint32)
+        at, seen = None, np.zeros(cells_each, dtype=np.uint16)  # counts stop at 65535
 
         def summary():
             top = seen.reshape(slots_each, -1).max(axis=1)
@@ -100,7 +100,8 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
                 cells = np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint64)
                 if len(cells):
                     first = np.flatnonzero(np.diff(cells, prepend=cells[0] + np.uint64(1)))
-                    seen[cells[first]] += np.diff(first, append=len(cells)).astype(np.uint32)
+                    total = seen[cells[first]] + np.diff(first, append=len(cells))
+                    seen[cells[first]] = np.minimum(total, 65535)
         if at is not None:
             yield summary()
 
