@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from feedlens.llm.folds import fold
-from feedlens.llm.tokens import text_bytes, text_slices
+from feedlens.llm.tokens import frees_memory, text_bytes, text_slices
 from feedlens.sources.tables import table_path
 
 FEATURES = 1 << 13
@@ -54,6 +54,7 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """The inverse document frequency of each feature over all rows of ``docs``."""
 
+    @frees_memory
     def seen(batches):
         total, rows = np.zeros(FEATURES, dtype=np.int64), 0
         for batch in batches:
@@ -111,6 +112,7 @@ def train_language_model(labelled: DataFrame, idf: np.ndarray, most: int = TRAIN
         t["lang"], int(min(1.0, max(most / total, TEXTS_EACH / t["count"])) * (1 << 52))))), F.col("lang"))
     sample = labelled.withColumn("at", F.xxhash64("doc_id", F.length("text"))).where(F.pmod("at", F.lit(1 << 52)) < share)
 
+    @frees_memory
     def fit(batches):
         rows = []
         for batch in batches:
@@ -149,6 +151,7 @@ def identify_languages(docs: DataFrame, model: dict | None, idf: np.ndarray) ->
     fields = [f for f in docs.schema if f.name not in ("lang_pred", "score", "_letters")]
     shared = docs.sparkSession.sparkContext.broadcast((model, idf))
 
+    @frees_memory
     def predict(batches):
         model, idf = shared.value
         for batch in batches:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.graph import components, stored
-from feedlens.llm.tokens import SPACED, list_column, mix, ngrams, text_slices, words
+from feedlens.llm.tokens import SPACED, frees_memory, list_column, mix, ngrams, text_slices, words
 from feedlens.sources.tables import table_path
 
 SHINGLE = 5
@@ -63,6 +63,7 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
     cells_each, slots_each = 1 << _CELL_BITS, 1 << _SLOT_BITS
     cells_each, slots_each = cells_each // _RANGES, slots_each // _RANGES
 
+    @frees_memory
     def split(batches):
         for batch in batches:
             for part in text_slices(batch, "text", 4 << 20):  # fewer, longer runs of gaps pack better
@@ -79,6 +80,7 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(_RANGES), pa.int32()), pa.array(blobs, pa.binary())], ["part", "gaps"])
 
+    @frees_memory
     def count(batches):
         at, seen = None, np.zeros(cells_each, dtype=np.uint16)  # counts stop at 65535
 
@@ -123,6 +125,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     """
     levels = docs.sparkSession.sparkContext.broadcast(_document_counts(docs, size))
 
+    @frees_memory
     def describe(batches):
         table = np.frombuffer(levels.value, dtype=np.uint8)
         shift = np.uint64(64 - _SLOT_BITS)
@@ -154,9 +157,11 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
                     ["doc_id", "set_id", "n", "common", "central", "cells", "prefix", "shingles"])
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return stored(kept.mapInArrow(
+    described = stored(kept.mapInArrow(
         describe, "doc_id long, set_id long, n long, common long, central double, cells array<int>, "
                   "prefix array<long>, shingles array<long>"), "shingles")
+    levels.unpersist()
+    return described
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,6 +188,7 @@ def _foreign_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     the order, whatever the size of the corpus.
     """
 
+    @frees_memory
     def describe(batches):
         for batch in batches:
             cells, prefixes = [], []

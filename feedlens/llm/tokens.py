@@ -7,8 +7,10 @@ hashed to 64 bits; equal words always get equal hashes.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _PIECE = 1 << 17
+#: Returns the free part of the C heap, where numpy keeps its arrays, to the system; glibc only.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -56,6 +60,27 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
+def release_memory() -> None:
+    """Return what Arrow and numpy no longer use to the system."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
+def frees_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function over a task's Arrow batches, which returns unused memory to the system at its end.
+
+    Spark keeps Python workers for later tasks. Without this, each of them holds on to its largest task's memory.
+    """
+
+    @wraps(run)
+    def wrapped(batches):
+        yield from run(batches)
+        release_memory()
+
+    return wrapped
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in row slices of about ``limit`` text bytes; a longer text has its own slice."""
     sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
