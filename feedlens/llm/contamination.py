@@ -1,10 +1,13 @@
 """Benchmark items that occur in training texts, also as edited copies.
 
-The items are the small side: every task holds an index of their word pairs and reads its texts
-once. Where a few pairs of an item stand close together, and the text around them shares enough
-words with the item to reach the wanted score, both are aligned word by word with the
-Smith-Waterman recurrence. No pair is too common to count. The score is the best local alignment's
-share of a perfect one.
+The items are the small side: a task holds an index of their rarest word pairs and reads its texts
+once for each block of items. Where a few of an item's pairs stand close together, and the text
+around them shares enough words with the item to reach the wanted score, both are aligned word by
+word with the Smith-Waterman recurrence. The score is the best local alignment's share of a perfect
+one.
+
+Pairs that many items hold are left out of the index, but only as many of an item's as a copy can
+spare: with up to a third of the words replaced, wherever they stand, enough of the rarer pairs stay.
 """
 
 from __future__ import annotations
@@ -13,10 +16,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.tokens import ALPHANUMERIC, list_column, ngrams, text_slices, words
+from feedlens.llm.graph import stored
+from feedlens.llm.tokens import ALPHANUMERIC, frees_memory, list_column, ngrams, text_slices, words
 from feedlens.sources.tables import table_path
 
 #: Fewest words of an item that is looked for.
@@ -29,12 +34,17 @@ EDIT = 0.5
 PAIRS = 3
 #: Most alignments a task remembers for equal stretches of text.
 _KNOWN = 50_000
+#: About the most words of all items in one index; more items are searched for block by block.
+BLOCK_WORDS = 1_000_000
+#: About the most pairs that are matched to items at once; the texts of a batch are split beyond that.
+_MATCHES = 1 << 20
 _BITS = 24
 
 
 def _item_words(items: DataFrame) -> DataFrame:
     """item_id and its word hashes."""
 
+    @frees_memory
     def describe(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -48,7 +58,7 @@ def _item_words(items: DataFrame) -> DataFrame:
 
 
 class ItemIndex:
-    """The items' words, and for each word pair the items that hold it."""
+    """The items' words, and for each of their rarer word pairs the items that hold it."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], score: float):
         self.ids = [x[0] for x in items]
@@ -59,10 +69,9 @@ class ItemIndex:
         # An alignment that scores half of a perfect one spans at most twice the item's words.
         self.spans = np.ceil(self.sizes * (1 + (1 - score) / EDIT)).astype(np.int64)
         # With a third of the words replaced, a third of the pairs less one are left.
-        self.needed = np.clip(-(-self.sizes // 3) - 1, 1, PAIRS)
-        pairs = [np.unique(ngrams(x, 2)) for x in self.words]
-        owner = np.repeat(np.arange(len(items)), [len(x) for x in pairs])
-        joined = np.concatenate(pairs)
+        left = -(-self.sizes // 3) - 1
+        self.needed = np.clip(left, 1, PAIRS)
+        owner, joined = self._rare_pairs(np.maximum(left - self.needed, 0))
         order = np.argsort(joined, kind="stable")
         self.owner = owner[order]
         self.pairs, first = np.unique(joined[order], return_index=True)
@@ -70,6 +79,18 @@ class ItemIndex:
         self.likely = np.zeros(1 << _BITS, dtype=bool)
         self.likely[self.pairs >> np.uint64(64 - _BITS)] = True
 
+    def _rare_pairs(self, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and their distinct pairs, without the commonest that fill at most ``spare`` places of an item."""
+        found = [np.unique(ngrams(x, 2), return_counts=True) for x in self.words]
+        owner = np.repeat(np.arange(len(found)), [len(p) for p, _ in found])
+        pairs, times = (np.concatenate(x) for x in zip(*found))
+        _, kind, holders = np.unique(pairs, return_inverse=True, return_counts=True)
+        order = np.lexsort((pairs, -holders[kind], owner))
+        owner, pairs, filled = owner[order], pairs[order], np.cumsum(times[order])
+        before = np.concatenate([[0], np.cumsum([t.sum() for _, t in found])])[owner]
+        rare = filled - before > spare[owner]
+        return owner[rare], pairs[rare]
+
     def places(self, hashes: np.ndarray, bounds: np.ndarray):
         """Row, item, first and last word (exclusive) of the stretches worth a comparison."""
         grams = ngrams(hashes, 2)
@@ -79,6 +100,13 @@ class ItemIndex:
         right = (self.pairs[pair] == grams[at]) & (at + 2 <= bounds[row + 1])
         at, pair, row = at[right], pair[right], row[right]
         sizes = self.at[pair + 1] - self.at[pair]
+        ends = np.searchsorted(row, np.unique(row), side="right")
+        total = np.cumsum(sizes)
+        cuts = ends[np.flatnonzero(np.diff(total[ends - 1] // _MATCHES, append=-1))]
+        for a, b in zip([0, *cuts[:-1]], cuts):
+            yield from self._stretches(at[a:b], pair[a:b], row[a:b], sizes[a:b], bounds)
+
+    def _stretches(self, at: np.ndarray, pair: np.ndarray, row: np.ndarray, sizes: np.ndarray, bounds: np.ndarray):
         item = self.owner[np.repeat(self.at[pair] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
         at, row = np.repeat(at, sizes), np.repeat(row, sizes)
         order = np.lexsort((at, item, row))
@@ -139,21 +167,10 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def benchmark_copies(docs: DataFrame, items: DataFrame, score: float = SCORE, size: int = SHORTEST) -> DataFrame:
-    """doc_id, item_id, score, start_word and end_word of each item found in a document.
-
-    ``docs`` has doc_id and text, ``items`` item_id and text; the words of all items must fit in a
-    task's memory. An item's best place in a document is reported once. Null and empty texts match
-    nothing, and so do items of fewer than ``size`` words. Repeated documents or items do not
-    repeat a result.
-    """
-    schema = "doc_id long, item_id long, score double, start_word long, end_word long"
-    described = _item_words(items.dropDuplicates(["item_id"])).where(F.size("item_words") >= max(size, 2)).collect()
-    if not described:
-        return docs.sparkSession.createDataFrame([], schema)
-    index = ItemIndex([(r[0], np.array(r[1], dtype=np.int64).view(np.uint64)) for r in described], score)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _finder(shared: Broadcast, score: float):
+    """The task function that finds the items of an index in documents."""
 
+    @frees_memory
     def find(batches):
         index, known = shared.value, {}
         for batch in batches:
@@ -179,9 +196,33 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, score: float = SCORE, si
                     [part.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                     ["doc_id", "item_id", "score", "start_word", "end_word"])
 
+    return find
+
+
+def benchmark_copies(docs: DataFrame, items: DataFrame, score: float = SCORE, size: int = SHORTEST) -> DataFrame:
+    """doc_id, item_id, score, start_word and end_word of each item found in a document.
+
+    ``docs`` has doc_id and text, ``items`` item_id and text. Items beyond BLOCK_WORDS words are
+    searched for in blocks, each in its own pass over the texts. An item's best place in a document
+    is reported once. Null and empty texts match nothing, and so do items of fewer than ``size``
+    words. Repeated documents or items do not repeat a result.
+    """
+    schema = "doc_id long, item_id long, score double, start_word long, end_word long"
+    spark = docs.sparkSession
+    described = stored(_item_words(items.dropDuplicates(["item_id"])).where(F.size("item_words") >= max(size, 2)), "items")
+    total = described.agg(F.sum(F.size("item_words"))).head()[0] or 0
+    blocks = -(-total // BLOCK_WORDS)
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+    found = spark.createDataFrame([], schema)
+    for block in range(blocks):
+        rows = described.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        if rows:
+            index = spark.sparkContext.broadcast(ItemIndex([(r[0], np.array(r[1], dtype=np.int64).view(np.uint64)) for r in rows], score))
+            found = found.unionByName(stored(kept.mapInArrow(_finder(index, score), schema), "copies"))
+            index.unpersist()
     best = F.max_by(F.struct("start_word", "end_word"), F.struct("score", -F.col("start_word")))
-    return kept.mapInArrow(find, schema).groupBy("doc_id", "item_id").agg(
+    return found.groupBy("doc_id", "item_id").agg(
         F.max("score").alias("score"), best.alias("place")).select("doc_id", "item_id", "score", "place.start_word", "place.end_word")
 
 
