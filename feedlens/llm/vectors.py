@@ -2,8 +2,9 @@
 
 Unit vectors are projected on random directions and the projections are cut into steps; vectors
 that agree in all steps of a table share a bucket, where exact cosines decide. For unit vectors a
-cosine of 0.9 is a distance of 0.447, and with these parameters such a pair shares a bucket of at
-least one table with probability 0.96; nearer pairs are found more surely.
+cosine of 0.9 is a distance of 0.447, and such a pair shares a bucket of at least one table with
+probability 0.96; nearer pairs are found more surely. More vectors get more steps, so that buckets
+stay small, and more tables, so that pairs are found as surely.
 
 A bucket is compared in blocks of bounded size, so a bucket with a third of all vectors becomes
 many tasks. A pair counts in the first table where it meets. Blocks return each vector's number of
@@ -12,6 +13,9 @@ links and one link to its group's first member, never all pairs.
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,26 +25,41 @@ from feedlens.llm.graph import components, stored
 from feedlens.llm.tokens import mix
 from feedlens.sources.tables import table_path
 
-TABLES = 14
+#: Steps of a table for up to STEP_ROWS vectors; beyond that they grow with the logarithm of the rows.
 STEPS = 8
+STEP_ROWS = 300_000
 STEP_WIDTH = 2.0
+#: Probability that a pair at the cosine COSINE shares a bucket.
+RECALL = 0.96
 COSINE = 0.9
 BLOCK = 1024
 
 
-def _codes(vectors: np.ndarray) -> np.ndarray:
+def _same_step(cosine: float) -> float:
+    """Probability that two unit vectors with this cosine fall in one step of a random projection."""
+    widths = STEP_WIDTH / math.sqrt(2 - 2 * cosine)
+    return math.erf(widths / math.sqrt(2)) - math.sqrt(2 / math.pi) / widths * (1 - math.exp(-widths * widths / 2))
+
+
+def hash_plan(rows: int, cosine: float = COSINE) -> tuple[int, int]:
+    """Tables and steps for so many vectors: unrelated ones share a bucket less often the more there are."""
+    steps = STEPS + math.ceil(max(0.0, math.log(max(rows, 1) / STEP_ROWS)) / -math.log(_same_step(0.0)))
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - _same_step(min(cosine, 0.999)) ** steps)), steps
+
+
+def _codes(vectors: np.ndarray, tables: int, steps: int) -> np.ndarray:
     """One bucket code for each vector and table."""
     size = vectors.shape[1]
     random = np.random.default_rng([11, size])
-    steps = np.floor((vectors @ random.normal(size=(size, TABLES * STEPS)) + random.uniform(0, STEP_WIDTH, TABLES * STEPS)) / STEP_WIDTH)
-    steps = steps.astype(np.int64).view(np.uint64).reshape(len(vectors), TABLES, STEPS)
-    code = np.full((len(vectors), TABLES), size, dtype=np.uint64)
-    for i in range(STEPS):
-        code = mix(code + steps[:, :, i])
+    places = vectors @ random.normal(size=(size, tables * steps)) + random.uniform(0, STEP_WIDTH, tables * steps)
+    places = np.floor(places / STEP_WIDTH).astype(np.int64).view(np.uint64).reshape(len(vectors), tables, steps)
+    code = np.full((len(vectors), tables), size, dtype=np.uint64)
+    for i in range(steps):
+        code = mix(code + places[:, :, i])
     return code.view(np.int64)
 
 
-def _hash_vectors(batches):
+def _hash_vectors(batches, tables: int, steps: int):
     for batch in batches:
         ids = batch.column("id").to_pylist()
         rows: dict[int, list] = {}
@@ -54,13 +73,13 @@ def _hash_vectors(batches):
             unit = np.array([v for _, v in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i for i, _ in found], pa.int64()), pa.array(list(unit), pa.list_(pa.float64())),
-                 pa.array(list(_codes(unit)), pa.list_(pa.int64()))], ["id", "unit", "codes"])
+                 pa.array(list(_codes(unit, tables, steps)), pa.list_(pa.int64()))], ["id", "unit", "codes"])
 
 
 def _compare(block: pa.Table, cosine: float) -> pa.RecordBatch | None:
     """The links within one block, or between its two sides."""
     unit = block.column("unit").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    codes = block.column("codes").combine_chunks().flatten().to_numpy().reshape(len(block), TABLES)
+    codes = block.column("codes").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
     side = block.column("side").to_numpy()
     table = block.column("table")[0].as_py()
     left = np.flatnonzero(side == 0)
@@ -96,8 +115,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     vectors of different lengths do not link. Equal unit vectors are compared once and counted as
     often as they occur. A row with a null id has no links, and rows that share an id share a result.
     """
+    tables, steps = hash_plan(vectors.count(), cosine)
     hashed = stored(vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector"))
-                    .mapInArrow(_hash_vectors, "id long, unit array<double>, codes array<long>")
+                    .mapInArrow(partial(_hash_vectors, tables=tables, steps=steps), "id long, unit array<double>, codes array<long>")
                     .withColumn("same", F.xxhash64("unit")), "hashed")
     classes = hashed.groupBy("same").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
     members = stored(hashed.select("id", "same").join(classes, "same").select("id", "class", "copies"), "members")
