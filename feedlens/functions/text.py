@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -44,3 +45,13 @@ def mentions_any(text: Column, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> Co
 def space_tokens(text: Column) -> Column:
     """Tokens between single spaces, empty tokens included (split at U+0020 only)."""
     return F.split(text, " ", -1)
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def words(text: Column) -> Column:
+    """The longest runs of ASCII letters, digits, underscores and non-ASCII characters, in lower case."""
+    return F.regexp_extract_all(lower_ascii(text), F.lit(rf"[{_WORD_CHARS}[^\x00-\x7F]]+"), F.lit(0))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.text import lower_ascii
+
 
 def users_with_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     """Left outer join of users to posts on ``screenName == user.screenName``.
@@ -48,3 +50,20 @@ def user_post_counts(users: DataFrame, posts: DataFrame) -> DataFrame:
         F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
         F.coalesce("distinct_posts", F.lit(0)).cast("bigint").alias("distinct_posts"),
     )
+
+
+def reconcile_handles(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each author handle in posts, its distinct posts, and how the user list holds it.
+
+    ``status`` is 'exact', 'similar' (equal but for A-Z case and outer spaces) or 'none', and
+    ``listed_as`` the handle in the list, the first of several similar ones. Posts are counted per
+    handle before the joins, so an author of very many posts is no hot key.
+    """
+    similar = lambda handle: lower_ascii(F.trim(handle))
+    authors = posts.select(F.col("user.screenName").alias("screenName"), "id").where(F.col("screenName").isNotNull()).distinct()
+    authors = authors.groupBy("screenName").agg(F.count("id").alias("posts")).withColumn("_similar", similar(F.col("screenName")))
+    listed = users.select(F.col("screenName").alias("_exact")).where(F.col("_exact").isNotNull()).distinct()
+    first = listed.groupBy(similar(F.col("_exact")).alias("_similar")).agg(F.min("_exact").alias("_first"))
+    found = authors.join(first, "_similar", "left").join(listed, F.col("screenName") == F.col("_exact"), "left")
+    status = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_first").isNotNull(), "similar").otherwise("none")
+    return found.select("screenName", "posts", status.alias("status"), F.coalesce("_exact", "_first").alias("listed_as"))

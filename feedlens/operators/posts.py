@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import DEFAULT_KEYWORDS, keyword_pattern, mentions_any, space_tokens
+from feedlens.functions.text import DEFAULT_KEYWORDS, keyword_pattern, mentions_any, space_tokens, words
 
 POST_COLUMNS = ("id", "created_at", "received_at", "text", "user")
 TOP_LANGUAGES = 50
@@ -20,6 +20,18 @@ def keyword_filter(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS)
     return posts.where(mentions_any(F.col("text"), keywords))
 
 
+def keyword_candidates(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Words of posts that mention a keyword, with the number of those posts and of all others they are in.
+
+    Rows with the same id count once. Words that mention a keyword themselves are left out, so there
+    are no candidates if no keywords are given.
+    """
+    once = posts.select("id", "text").dropDuplicates(["id"])
+    each = once.select(mentions_any(F.col("text"), keywords).alias("kept"), F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counts = each.groupBy("word").agg(F.count_if("kept").alias("kept_posts"), F.count_if(~F.col("kept")).alias("new_posts"))
+    return counts.where((F.col("kept_posts") > 0) & ~mentions_any(F.col("word"), keywords))
+
+
 def extract_hashtags(posts: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """One row per hashtag occurrence: tokens split at single spaces that start with '#'.
 

@@ -10,6 +10,9 @@ from feedlens.functions.logtime import log_time_utc
 from feedlens.operators import logs
 
 VISIT_GAP_SECONDS = 1800
+PEAK_SPAN_SECONDS = 60
+#: Seconds of one client's or endpoint's requests that a task puts in order at a time.
+BLOCK_SECONDS = 600
 
 _QUOTED = r'"([^"\\]*+(?:\\[\s\S][^"\\]*+)*+)"'
 #: A valid line followed by a quoted referrer and a quoted agent, groups 10 and 11.
@@ -39,6 +42,61 @@ def client_visits(typed: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
              "requests", "total_size", F.col("first.endpoint").alias("entry_endpoint"), F.col("last.endpoint").alias("exit_endpoint"))
 
 
+def _timed_requests(typed: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each line_id once, with ``t`` in seconds; lines without a readable time are left out."""
+    timed = typed.select("line_id", *columns, F.unix_seconds(log_time_utc(F.col("date_time"))).alias("t"))
+    return timed.where(F.col("t").isNotNull()).dropDuplicates(["line_id"])
+
+
+def client_peak_rates(typed: DataFrame, span_seconds: int = PEAK_SPAN_SECONDS) -> DataFrame:
+    """The most requests each client sends within ``span_seconds``, and when such a span first starts.
+
+    Requests are counted per second first. Each block of time is then searched on its own, with the
+    start of the next block repeated at its end, so a very busy client is not one task.
+    """
+    if span_seconds < 1:
+        raise ValueError("span_seconds must be at least 1")
+    block = max(BLOCK_SECONDS, span_seconds)
+    own = F.floor(F.col("t") / block)
+    seconds = _timed_requests(typed, "ip_address").groupBy("ip_address", "t").agg(F.count(F.lit(1)).alias("n"))
+    blocks = F.when(F.pmod("t", F.lit(block)) < span_seconds - 1, F.array(own, own - 1)).otherwise(F.array(own))
+    ahead = Window.partitionBy("ip_address", "block").orderBy("t").rangeBetween(0, span_seconds - 1)
+    rates = seconds.withColumn("block", F.explode(blocks)).withColumn("rate", F.sum("n").over(ahead)).where(F.col("block") == own)
+    peak = F.max(F.struct("rate", (-F.col("t")).alias("before")))
+    return rates.groupBy("ip_address").agg(F.sum("n").alias("requests"), peak.alias("peak")).select(
+        "ip_address", "requests", F.col("peak.rate").alias("peak_requests"), F.timestamp_seconds(-F.col("peak.before")).alias("peak_start"))
+
+
+def endpoint_outages(typed: DataFrame) -> DataFrame:
+    """Unbroken runs of server errors per endpoint, in order of request time and line_id.
+
+    The failures of an outage share the last success before them. It is looked up within blocks of
+    time and carried over from earlier blocks, as is the next success from later ones. So a very busy
+    endpoint costs one row a block in the steps that see all of its time.
+    """
+    failed = F.col("response_code").between(500, 599)
+    rows = _timed_requests(typed, "endpoint", "response_code").select(
+        "endpoint", F.struct("t", "line_id").alias("at"), F.coalesce(failed, F.lit(False)).alias("failed"),
+        F.floor(F.col("t") / BLOCK_SECONDS).alias("block"))
+    success = F.when(~F.col("failed"), F.col("at"))
+    order = Window.partitionBy("endpoint", "block").orderBy("at")
+    before, after = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    failures = rows.withColumn("last", F.max(success).over(order.rowsBetween(*before))).withColumn(
+        "next", F.min(success).over(order.rowsBetween(*after))).where("failed")
+
+    blocks = rows.groupBy("endpoint", "block").agg(F.min(success).alias("first_success"), F.max(success).alias("last_success"))
+    blocks_in_order = Window.partitionBy("endpoint").orderBy("block")
+    carried = blocks.select(
+        "endpoint", "block", F.max("last_success").over(blocks_in_order.rowsBetween(*before)).alias("earlier"),
+        F.min("first_success").over(blocks_in_order.rowsBetween(*after)).alias("later"))
+    outages = failures.join(carried, ["endpoint", "block"]).groupBy("endpoint", F.coalesce("last", "earlier").alias("since")).agg(
+        F.min("at").alias("first"), F.max("at.t").alias("end"), F.min(F.coalesce("next", "later")).alias("next"),
+        F.count(F.lit(1)).alias("failures"))
+    return outages.select(
+        F.col("first.line_id").alias("first_line_id"), "endpoint", F.timestamp_seconds("first.t").alias("started"),
+        F.timestamp_seconds("end").alias("last_failure"), F.timestamp_seconds("next.t").alias("recovered"), "failures")
+
+
 def _source(value: Column, group: int) -> Column:
     return F.when(value.rlike(COMBINED_LOG_PATTERN), F.regexp_extract(value, COMBINED_LOG_PATTERN, group)).otherwise(UNKNOWN_SOURCE)
 

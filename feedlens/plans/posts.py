@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.functions.text import DEFAULT_KEYWORDS
 from feedlens.operators import joins, posts as ops
 from feedlens.operators.schema import schema_rows
 from feedlens.session import new_run_dir
@@ -61,6 +64,16 @@ def keyword_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.keyword_mention_counts(_posts(spark, data_dir))
 
 
+def keyword_candidates(spark: SparkSession, data_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Further keywords worth tracking, with the posts that each would add."""
+    return ops.keyword_candidates(_posts(spark, data_dir), keywords)
+
+
+def reconcile_user_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which post authors the join with the user list finds, nearly finds or misses."""
+    return joins.reconcile_handles(read_table(spark, data_dir, "user_list"), _posts(spark, data_dir))
+
+
 def user_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.user_post_counts(read_table(spark, data_dir, "user_list"), _posts(spark, data_dir))
 
@@ -171,3 +184,22 @@ SELECT CAST(upper_seconds AS INTEGER) AS upper_seconds, unknown, count(*) AS row
        count(*) / sum(count(*)) OVER () AS share
 FROM b GROUP BY upper_seconds, unknown
 """
+
+_LOWER_ASCII = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+KEYWORD_CANDIDATES = f"""
+WITH p AS (SELECT DISTINCT ON (id) id, text, {keyword_condition()} AS kept FROM posts),
+     w AS (SELECT DISTINCT id, kept, unnest(regexp_extract_all({_LOWER_ASCII.format("text")}, '[A-Za-z0-9_\\x{{80}}-\\x{{10FFFF}}]+')) AS word FROM p)
+SELECT word, count(*) FILTER (WHERE kept) AS kept_posts, count(*) FILTER (WHERE NOT kept) AS new_posts
+FROM w WHERE NOT {keyword_condition(column="word")} GROUP BY word HAVING kept_posts > 0
+"""
+
+RECONCILED_HANDLES = f"""
+WITH a AS (SELECT "user".screenName AS s, count(DISTINCT id) AS posts FROM posts WHERE s IS NOT NULL GROUP BY s),
+     f AS (SELECT s, posts, (SELECT min(screenName) FROM user_list u WHERE u.screenName = a.s) AS exact,
+                  (SELECT min(screenName) FROM user_list u
+                   WHERE {_LOWER_ASCII.format("trim(u.screenName, ' ')")} = {_LOWER_ASCII.format("trim(a.s, ' ')")}) AS near FROM a)
+SELECT s AS "screenName", posts, CASE WHEN exact IS NOT NULL THEN 'exact' WHEN near IS NOT NULL THEN 'similar' ELSE 'none' END AS status,
+       coalesce(exact, near) AS listed_as
+FROM f
+"""

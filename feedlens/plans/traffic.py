@@ -15,6 +15,16 @@ def client_visits(spark: SparkSession, data_dir: str, gap_seconds: int = traffic
     return traffic.client_visits(typed_log(spark, data_dir), gap_seconds)
 
 
+def client_peak_rates(spark: SparkSession, data_dir: str, span_seconds: int = traffic.PEAK_SPAN_SECONDS) -> DataFrame:
+    """Each client's highest request rate, to set rate limits and find abuse."""
+    return traffic.client_peak_rates(typed_log(spark, data_dir), span_seconds)
+
+
+def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each endpoint was failing: start, last failure, recovery and number of errors."""
+    return traffic.endpoint_outages(typed_log(spark, data_dir))
+
+
 def traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, clients and bytes per referring page and per user agent."""
     return traffic.traffic_sources(access_lines(spark, data_dir))
@@ -47,6 +57,23 @@ SELECT ip_address, min(t) AS visit_start, max(t) AS visit_end, count(*) AS reque
 FROM v GROUP BY ip_address, visit
 """
 
+CLIENT_PEAK_RATES = f"""
+WITH r AS (SELECT DISTINCT ON (line_id) * FROM ({TIMED_LINES_SQL}) WHERE t IS NOT NULL),
+     w AS (SELECT ip_address, t, count(*) OVER (PARTITION BY ip_address ORDER BY t
+                  RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS rate FROM r)
+SELECT ip_address, count(*) AS requests, max(rate) AS peak_requests, first(t ORDER BY rate DESC, t) AS peak_start
+FROM w GROUP BY ip_address
+"""
+
+ENDPOINT_OUTAGES = f"""
+WITH r AS (SELECT DISTINCT ON (line_id) *, response_code BETWEEN 500 AND 599 AS failed FROM ({TIMED_LINES_SQL}) WHERE t IS NOT NULL),
+     s AS (SELECT *, count(*) FILTER (WHERE NOT failed) OVER w AS run, lead(t) OVER w AS following FROM r
+           WINDOW w AS (PARTITION BY endpoint ORDER BY t, line_id))
+SELECT first(line_id ORDER BY t, line_id) AS first_line_id, endpoint, min(t) AS started, max(t) AS last_failure,
+       last(following ORDER BY t, line_id) AS recovered, count(*) AS failures
+FROM s WHERE failed GROUP BY endpoint, run
+"""
+
 _COMBINED_RE2 = ACCESS_LOG_PATTERN_RE2.replace("(", "(?:") + r' "((?:[^"\\]|\\(?s:.))*)" "((?:[^"\\]|\\(?s:.))*)"'
 
 TRAFFIC_SOURCES = f"""

@@ -41,6 +41,10 @@ CASES = {
     "users_with_posts": (post_jobs.users_with_posts, post_jobs.USERS_WITH_POSTS),
     "user_post_counts": (post_jobs.user_post_counts, post_jobs.USER_POST_COUNTS),
     "client_visits": (traffic_jobs.client_visits, traffic_jobs.CLIENT_VISITS),
+    "client_peak_rates": (traffic_jobs.client_peak_rates, traffic_jobs.CLIENT_PEAK_RATES),
+    "endpoint_outages": (traffic_jobs.endpoint_outages, traffic_jobs.ENDPOINT_OUTAGES),
+    "keyword_candidates": (post_jobs.keyword_candidates, post_jobs.KEYWORD_CANDIDATES),
+    "reconcile_user_handles": (post_jobs.reconcile_user_handles, post_jobs.RECONCILED_HANDLES),
     "traffic_sources": (traffic_jobs.traffic_sources, traffic_jobs.TRAFFIC_SOURCES),
     "hashtag_pairs": (tag_jobs.hashtag_pairs, tag_jobs.HASHTAG_PAIRS),
     "event_time_late_posts": (tag_jobs.event_time_late_posts, tag_jobs.EVENT_TIME_LATE_POSTS),

@@ -21,9 +21,9 @@ from tests.conftest import sorted_rows
 START = dt.datetime(2026, 5, 14, 9, tzinfo=dt.timezone.utc)
 
 
-def line(ip, seconds, endpoint, size=10, tail=""):
+def line(ip, seconds, endpoint, size=10, tail="", code=200):
     at = START + dt.timedelta(seconds=seconds)
-    return f'{ip} - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET {endpoint} HTTP/1.1" 200 {size}{tail}'
+    return f'{ip} - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET {endpoint} HTTP/1.1" {code} {size}{tail}'
 
 
 def typed(spark, values):
@@ -158,3 +158,38 @@ def test_an_archive_without_posts_gives_no_examples(spark, tmp_path):
         spark.createDataFrame([(1, START, START, "nothing tracked", None)], POSTS_SCHEMA).write.parquet(str(tmp_path / f"data/{table}.parquet"))
     found = cluster_jobs.profile_and_cluster_posts(spark, str(tmp_path / "data"), str(tmp_path / "out"))
     assert found.columns == ["cluster", "id", "text"] and found.isEmpty()
+
+
+@pytest.mark.parametrize("span", [1, 60, 1000])
+def test_peak_rates_match_a_plain_pass(spark, span):
+    rng = random.Random(span)
+    events = [(f"10.0.0.{rng.randrange(3)}", rng.randrange(-700, 1500)) for _ in range(300)] + [("10.0.0.9", 599), ("10.0.0.9", 601)]
+    want = []
+    for ip in {e[0] for e in events}:
+        times = sorted(t for a, t in events if a == ip)
+        rate, start = max((sum(t <= u < t + span for u in times), -t) for t in times)
+        want.append((ip, len(times), rate, -start))
+    found = traffic.client_peak_rates(typed(spark, [line(ip, t, "/") for ip, t in events] + ["no log line"]), span)
+    found = found.withColumn("peak_start", F.unix_seconds("peak_start") - int(START.timestamp()))
+    assert sorted_rows(found) == sorted(want, key=repr)
+
+
+def test_outages_match_a_plain_pass(spark):
+    """Endpoints that fail across blocks of time, always, never, and within one second."""
+    rng = random.Random(4)
+    events = [(f"/{i % 3}", rng.randrange(4000), 503 if rng.random() < 0.8 else 200) for i in range(300)]
+    events += [("/down", t, 500) for t in (0, 700, 5000)] + [("/up", 5, 404), ("/same", 9, 599), ("/same", 9, 200), ("/same", 9, 500)]
+    want = []
+    for endpoint in {e[0] for e in events}:
+        run = None
+        for t, i, code in sorted((t, i, c) for i, (e, t, c) in enumerate(events) if e == endpoint):
+            if code >= 500:
+                if run is None:
+                    run = [i, endpoint, t, t, None, 0]
+                    want.append(run)
+                run[3], run[5] = t, run[5] + 1
+            elif run is not None:
+                run[4], run = t, None
+    found = traffic.endpoint_outages(typed(spark, [line("10.0.0.1", t, e, code=c) for e, t, c in events]))
+    found = found.withColumns({c: F.unix_seconds(c) - int(START.timestamp()) for c in ("started", "last_failure", "recovered")})
+    assert sorted_rows(found) == sorted(map(tuple, want), key=repr)
