@@ -21,7 +21,7 @@ from feedlens.operators import clustering
 from feedlens.session import new_run_dir
 from feedlens.sources import read_table
 from feedlens.sources.streams import land_slices, time_slices
-from feedlens.streaming import archive, history, ingest, labels, reports, runner, trends
+from feedlens.streaming import archive, compaction, history, ingest, labels, reports, runner, trends
 
 PARTS = 4
 # Files of the landing folder per micro-batch, so one landed span gives several batches.
@@ -348,6 +348,21 @@ def archive_kept_posts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _archive_rounds(spark, data_dir, root, parts, [None], trigger)
 
 
+def compact_post_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         parts: int = PARTS, trigger: dict | None = None) -> DataFrame:
+    """The post archive rewritten by hour of arrival, each post once.
+
+    The first batch is compacted alone and the others are added to it, as in regular runs.
+    """
+    root = _root(spark, output_dir, "compact_post_archive")
+    _archive_rounds(spark, data_dir, root, parts, [None], trigger)
+    hourly = compaction.HourlyArchive(f"{root}/hourly")
+    batches = archive.ArchiveSink(f"{root}/archive").archive
+    hourly.add_batches(spark, batches, through=0)
+    hourly.add_batches(spark, batches)
+    return hourly.read(spark)
+
+
 def restart_post_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                          parts: int = PARTS, trigger: dict | None = None) -> DataFrame:
     """The archive stopped after the first half of the posts and restarted for the rest."""

@@ -71,16 +71,20 @@ class ArchiveSink:
         return read_archive(spark, self.archive)
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """(id, json) for every line below ``archive``; empty while no post has been archived."""
+def archived_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """Every line below ``archive`` as ``value``, with its batch; empty while no post has been archived."""
     schema = f"value STRING, {BATCH_ID} BIGINT"
     try:
-        lines = spark.read.schema(schema).text(archive)
+        return spark.read.schema(schema).text(archive)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        lines = spark.createDataFrame([], schema)
-    return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json"))
+        return spark.createDataFrame([], schema)
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """(id, json) for every line below ``archive``; empty while no post has been archived."""
+    return archived_lines(spark, archive).select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json"))
 
 
 def start_archive(posts: DataFrame, root: str, trigger: dict | None = None,
