@@ -9,6 +9,10 @@ it. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import re
+import string
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,30 +33,33 @@ NOTICES = {
 #: Share of a notice's distinct words that a stretch of text must hold.
 CONTAINMENT = 0.8
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATOR), "")
 
 
-def _templates() -> list[tuple[int, str, list[str], int, bool]]:
+def _templates(notices: Mapping[str, str]) -> list[tuple[int, str, list[str], int, bool]]:
     """Number, label, words, words needed and whether they must stand in a row."""
     rows = [(label, text.split(), len(text.split()), True) for text, label in PHRASES.items()]
-    for text, label in NOTICES.items():
-        distinct = list(dict.fromkeys(text.split()))
+    for text, label in notices.items():
+        distinct = [w for w in dict.fromkeys(re.split(_SEPARATOR, text.translate(_LOWER))) if w]
+        if not distinct:
+            raise ValueError(f"the notice for {label} has no words")
         rows.append((label, distinct, -int(-CONTAINMENT * len(distinct) // 1), False))
     return [(i, *row) for i, row in enumerate(rows)]
 
 
-def license_places(docs: DataFrame) -> DataFrame:
+def license_places(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """The rows of ``docs`` with ``row_id`` and ``n_words``, once for each place of a template.
 
     A place has ``start`` (its first word, from 0), ``label``, ``exact`` (a license name in a row)
     and ``containment``. Texts without a place, null and empty ones included, have one row with
-    nulls there.
+    nulls there. ``notices`` maps the text of each license notice to its label.
     """
     spark = docs.sparkSession
-    templates = _templates()
+    templates = _templates(notices)
     known = sorted({w for t in templates for w in t[2]})
     counts = dict(docs.select(F.explode(F.filter(_words(F.col("text")), lambda w: w.isin(known))).alias("word"))
                   .groupBy("word").count().collect())
@@ -88,11 +95,14 @@ def license_places(docs: DataFrame) -> DataFrame:
         F.when(found, F.col("exact")).alias("exact"), F.when(found, share).alias("containment"))
 
 
-def license_summary(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): its license names, all labels and best share."""
+def license_summary(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): its license names, all labels and best share.
+
+    Repeated rows each have their own. ``notices`` are those of ``license_places``.
+    """
     base = F.col("exact")
     labels = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
-    return license_places(docs).groupBy("row_id", "doc_id", "n_words").agg(
+    return license_places(docs, notices).groupBy("row_id", "doc_id", "n_words").agg(
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"), labels(F.when(base, F.col("label"))).alias("base_labels"),
         labels("label").alias("labels"), F.coalesce(F.max("containment"), F.lit(0.0)).alias("score")).drop("row_id")

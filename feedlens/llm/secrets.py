@@ -83,16 +83,21 @@ def _features(found: DataFrame, dictionary: list[str], common: Column) -> DataFr
     return found.select("*", *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"x_{n}") for n, c in inputs.items()))
 
 
-def score_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
+def score_secrets(docs: DataFrame, path: str = "source", findings: DataFrame | None = None) -> DataFrame:
     """All candidates of ``docs`` (doc_id, text and a path column) with ``score``, 0 to 1.
 
-    Null and empty texts have no candidates. If the labelled findings are all of one kind there is
-    nothing to learn, and the score is their label, or 0 for the others. Repeated rows give
+    ``findings`` are reviewed ones to learn from (value, before, after, path and label, 1 for a
+    credential and 0 for a false alarm), in the form that ``candidates`` gives; those without a label
+    are left out. Without ``findings`` the candidates whose form or place settles what they are serve
+    as examples.
+
+    Null and empty texts have no candidates. If the examples are all of one kind there is nothing to
+    learn, and the score is what form and place say, or 0 where they say nothing. Repeated rows give
     repeated findings.
     """
     found = stored(candidates(docs, path), "candidates")
-    near = F.explode(F.split(F.lower(F.concat_ws(" ", "before", "after")), " "))
-    seen = found.select(near.alias("w")).groupBy("w").count().orderBy(F.desc("count"), "w")
+    words = F.explode(F.split(F.lower(F.concat_ws(" ", "before", "after")), " "))
+    seen = found.select(words.alias("w")).groupBy("w").count().orderBy(F.desc("count"), "w")
     usual = [r["w"] for r in seen.where("w rlike '^[a-z]{4,}$'").limit(DICTIONARY).collect()]
     short = [r["w"] for r in seen.where("w rlike '^[a-z]{1,3}$'").limit(DICTIONARY).collect()]
     common = F.lower("value").isin(usual + short)
@@ -100,29 +105,36 @@ def score_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
     label = F.when(F.col("value").rlike(_ISSUED), 1.0).when(harmless, 0.0).when(F.col("before").rlike(_NAMED), 1.0)
     found = stored(_features(found, usual, common).withColumn("label", label), "findings")
 
-    kinds = dict(found.where("label is not null").groupBy("label").count().collect())
+    examples, key = found, ("doc_id", "word")
+    if findings is not None:
+        near = (F.coalesce(c, F.lit("")).alias(c) for c in ("before", "after", "path"))
+        reviewed = findings.select(F.nullif("value", F.lit("")).alias("value"), *near, F.col("label").cast("double"))
+        reviewed = reviewed.where("value is not null and label in (0, 1)")
+        examples, key = stored(_features(reviewed, usual, common), "reviewed"), ("value", "before", "path")
+    examples = examples.where("label is not null")
+    kinds = dict(examples.groupBy("label").count().collect())
     if len(kinds) < 2:
         return found.withColumn("score", F.coalesce("label", F.lit(0.0)))
     share = min(1.0, TRAINING_FINDINGS / sum(kinds.values()))
     inputs = VectorAssembler(inputCols=[c for c in found.columns if c.startswith("x_")], outputCol="features")
-    chosen = F.pmod(F.xxhash64("doc_id", "word"), F.lit(1 << 20)) < int(share * (1 << 20))
+    chosen = F.pmod(F.xxhash64(*key), F.lit(1 << 20)) < int(share * (1 << 20))
     weight = F.when(F.col("label") == 1, kinds[0.0] / kinds[1.0]).otherwise(1.0)
-    sample = inputs.transform(found.where("label is not null").where(chosen if share < 1 else F.lit(True)).withColumn("weight", weight))
+    sample = inputs.transform(examples.where(chosen if share < 1 else F.lit(True)).withColumn("weight", weight))
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=5, weightCol="weight").fit(sample.select("features", "label", "weight"))
     scored = forest.transform(inputs.transform(found))
     return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
-def mask_secrets(docs: DataFrame, path: str = "source", least: float = 0.5) -> DataFrame:
+def mask_secrets(docs: DataFrame, path: str = "source", least: float = 0.5, findings: DataFrame | None = None) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced; other rows and columns stay as they are.
 
     A credential that could be an ordinary word or number is replaced only after a credential's
     name, any other wherever it stands in its text. Texts are told apart by a 64-bit hash, so null
-    and repeated ids do not matter.
+    and repeated ids do not matter. ``findings`` are those of ``score_secrets``.
     """
     key = F.xxhash64(F.col("text").cast("string"))
     texts = docs.select(key.alias("doc_id"), "text", path)
-    secrets = score_secrets(texts, path).where(F.col("score") >= least).groupBy(F.col("doc_id").alias("key")).agg(
+    secrets = score_secrets(texts, path, findings).where(F.col("score") >= least).groupBy(F.col("doc_id").alias("key")).agg(
         F.sort_array(F.collect_set("value"), False).alias("secrets"))
     masked = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"), "text", key.alias("key")).join(
         stored(secrets, "secrets"), "key", "left")
