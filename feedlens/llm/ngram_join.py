@@ -8,7 +8,7 @@ the whole sets only if it passes all three.
 
 Steps:
 
-1. Count in how many documents each shingle occurs, in a table of fixed size.
+1. Count in how many documents each shingle occurs, in a table of a few bits for each shingle.
 2. Fingerprint each set, so that equal sets are one class from here on, and keep the rarest-first
    prefix. Shingles of one document alone are left out of it; most documents then have no prefix.
 3. Compare every class with the centre of each of its prefix shingles. A group of thousands of
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,13 @@ from feedlens.sources.tables import table_path
 
 SHINGLE = 5
 PERCENT = 75
-_RANGES = 256
+_TASKS = 256
+#: Sizes, as powers of two, of the tables that count shingles: cells and slots at least, levels at most.
 _CELL_BITS = 32
 _SLOT_BITS = 25
+_LEVEL_BITS = 25
+#: Cells that a task counts at a time.
+_RANGE_BITS = 24
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -54,31 +59,65 @@ def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield ngrams(found.hashes[a:b], b - a) if b > a else grams[:0]
 
 
-def _document_counts(docs: DataFrame, size: int) -> bytes:
-    """For each slot of the shingle hash space, the log2 of the largest document count in it.
+class _Sharing(NamedTuple):
+    """What is known of each shingle from a slot of the hash space that it shares with others."""
 
-    The hash space has 2**32 counted cells and 2**25 slots. Each task counts a range of cells in
-    an array of fixed size, so memory does not depend on the corpus.
+    repeated: bytes  #: one bit a slot: whether more than one document may hold a shingle of it
+    levels: bytes  #: one byte a coarser slot: the log2 of the largest document count in it
+
+    def look_up(self, shingles: np.ndarray) -> np.ndarray:
+        """The level of each shingle, 0 if only one document holds it."""
+        bits, levels = np.frombuffer(self.repeated, dtype=np.uint8), np.frombuffer(self.levels, dtype=np.uint8)
+        slots = shingles >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)
+        repeated = (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
+        return levels[shingles >> np.uint64(64 - len(levels).bit_length() + 1)] * repeated
+
+
+def _table_bits(text_bytes: int) -> tuple[int, int]:
+    """Bits of the counted cells and of the slots for texts of this size.
+
+    Both tables grow with the corpus. If they did not, other shingles would fall into the slot of
+    nearly every shingle of a large one, and no document could be ruled out.
+    """
+    shingles = max(1, text_bytes // 6)
+    return max(_CELL_BITS, (shingles >> (_CELL_BITS - 4)).bit_length() + _CELL_BITS), max(_SLOT_BITS, (shingles >> 2).bit_length())
+
+
+def _document_counts(docs: DataFrame, size: int) -> _Sharing:
+    """Count in how many documents the shingles of each slot of the hash space occur.
+
+    The hash space is cut into at least 2**32 counted cells. Each task counts one range of cells
+    after another in an array of fixed size, so its memory does not depend on the corpus.
     """
-    cells_each, slots_each = 1 << _CELL_BITS, 1 << _SLOT_BITS
-    cells_each, slots_each = cells_each // _RANGES, slots_each // _RANGES
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    cell_bits, slot_bits = _table_bits(text_bytes)
+    parts = 1 << (cell_bits - _RANGE_BITS)
+    cells_each, slots_each = 1 << _RANGE_BITS, (1 << slot_bits) // parts
+    levels_each = min(slots_each, (1 << _LEVEL_BITS) // parts)
+
+    def packed(sets):
+        cells = np.sort(np.concatenate(sets) >> np.uint64(64 - cell_bits))
+        cuts = np.searchsorted(cells, np.arange(parts + 1, dtype=np.uint64) * np.uint64(cells_each))
+        filled = np.flatnonzero(np.diff(cuts))
+        gaps = np.diff(cells, prepend=cells[:1])
+        gaps[cuts[filled]] = cells[cuts[filled]] % np.uint64(cells_each)
+        planes = np.ascontiguousarray(gaps.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
+        blobs = [planes[:, cuts[p] : cuts[p + 1]].tobytes() for p in filled]
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(blobs, pa.binary())], ["part", "gaps"])
 
     @frees_memory
     def split(batches):
+        sets, held = [], 0
         for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):  # fewer, longer runs of gaps pack better
-                sets = list(_shingle_sets(part.column("text"), size))
-                cells = np.concatenate(sets or [np.zeros(0, np.uint64)]) >> np.uint64(64 - _CELL_BITS)
-                cells = np.sort(cells.astype(np.uint32))
-                cuts = np.searchsorted(cells, np.arange(_RANGES + 1, dtype=np.uint64) * np.uint64(cells_each))
-                blobs = []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    gaps = np.diff(cells[a:b], prepend=cells[a : a + 1])
-                    if len(gaps):
-                        gaps[0] = cells[a] % cells_each
-                    blobs.append(np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 4).T).tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(_RANGES), pa.int32()), pa.array(blobs, pa.binary())], ["part", "gaps"])
+            for part in text_slices(batch, "text", 4 << 20):
+                for row in _shingle_sets(part.column("text"), size):
+                    sets.append(row)
+                    held += len(row)
+                if held >= parts << 10:  # fewer, longer runs of gaps pack better
+                    yield packed(sets)
+                    sets, held = [], 0
+        if held:
+            yield packed(sets)
 
     @frees_memory
     def count(batches):
@@ -86,10 +125,12 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
 
         def summary():
             top = seen.reshape(slots_each, -1).max(axis=1)
+            repeated = np.packbits(top > 1, bitorder="little")
+            top = top.reshape(levels_each, -1).max(axis=1)
             level = np.frexp(np.maximum(top, 1).astype(np.float32))[1].astype(np.uint8) - 1
             return pa.RecordBatch.from_arrays(
-                [pa.array([at], pa.int32()), pa.array([zlib.compress(level.tobytes(), 1)], pa.binary())],
-                ["part", "levels"])
+                [pa.array([at], pa.int32()), pa.array([repeated.tobytes()], pa.binary()),
+                 pa.array([zlib.compress(level.tobytes(), 1)], pa.binary())], ["part", "repeated", "levels"])
 
         for batch in batches:
             for part, gaps in zip(batch.column("part").to_pylist(), batch.column("gaps")):
@@ -100,20 +141,19 @@ def _document_counts(docs: DataFrame, size: int) -> bytes:
                     seen.fill(0)
                 planes = np.frombuffer(gaps.as_buffer(), dtype=np.uint8).reshape(4, -1)
                 cells = np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint64)
-                if len(cells):
-                    first = np.flatnonzero(np.diff(cells, prepend=cells[0] + np.uint64(1)))
-                    total = seen[cells[first]] + np.diff(first, append=len(cells))
-                    seen[cells[first]] = np.minimum(total, 65535)
+                first = np.flatnonzero(np.diff(cells, prepend=cells[0] + np.uint64(1)))
+                total = seen[cells[first]] + np.diff(first, append=len(cells))
+                seen[cells[first]] = np.minimum(total, 65535)
         if at is not None:
             yield summary()
 
-    packed = docs.select("text").mapInArrow(split, "part int, gaps binary")
-    levels = (packed.repartition(_RANGES, "part").sortWithinPartitions("part")
-              .mapInArrow(count, "part int, levels binary").collect())
-    table = bytearray(1 << _SLOT_BITS)
-    for part, level in levels:
-        table[part * slots_each : (part + 1) * slots_each] = zlib.decompress(level)
-    return bytes(table)
+    counted = (docs.select("text").mapInArrow(split, "part int, gaps binary").repartition(_TASKS, "part")
+               .sortWithinPartitions("part").mapInArrow(count, "part int, repeated binary, levels binary"))
+    repeated, levels = bytearray(parts * slots_each // 8), bytearray(parts * levels_each)
+    for part, bits, level in counted.collect():
+        repeated[part * slots_each // 8 : (part + 1) * slots_each // 8] = bits
+        levels[part * levels_each : (part + 1) * levels_each] = zlib.decompress(level)
+    return _Sharing(bytes(repeated), bytes(levels))
 
 
 def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -123,12 +163,10 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     document counts; ``cells`` counts them in 64 parts of the hash space. ``prefix`` and ``shingles`` are null where no other document can reach the
     similarity.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(_document_counts(docs, size))
+    sharing = docs.sparkSession.sparkContext.broadcast(_document_counts(docs, size))
 
     @frees_memory
     def describe(batches):
-        table = np.frombuffer(levels.value, dtype=np.uint8)
-        shift = np.uint64(64 - _SLOT_BITS)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, sizes, commons, centrals, cells, prefixes, sets, sent = [], [], [], [], [], [], [], set()
@@ -137,7 +175,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
                     ids.append(int((mix(row).sum(dtype=np.uint64) + np.uint64(n)).view(np.int64)) if n else None)
                     sizes.append(n)
                     length = n - -(-percent * n // 100) + 1
-                    level = table[row >> shift]
+                    level = sharing.value.look_up(row)
                     commons.append(np.count_nonzero(level))
                     centrals.append(level.mean() if n else 0.0)
                     if n == 0 or ids[-1] in sent or np.count_nonzero(level == 0) >= length:
@@ -160,7 +198,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     described = stored(kept.mapInArrow(
         describe, "doc_id long, set_id long, n long, common long, central double, cells array<int>, "
                   "prefix array<long>, shingles array<long>"), "shingles")
-    levels.unpersist()
+    sharing.unpersist()
     return described
 
 
