@@ -79,16 +79,18 @@ def endpoint_outages(typed: DataFrame) -> DataFrame:
         "endpoint", F.struct("t", "line_id").alias("at"), F.coalesce(failed, F.lit(False)).alias("failed"),
         F.floor(F.col("t") / BLOCK_SECONDS).alias("block"))
     success = F.when(~F.col("failed"), F.col("at"))
-    order = Window.partitionBy("endpoint", "block").orderBy("at")
-    before, after = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
-    failures = rows.withColumn("last", F.max(success).over(order.rowsBetween(*before))).withColumn(
-        "next", F.min(success).over(order.rowsBetween(*after))).where("failed")
+    # What follows is looked up in backward order: a frame that ends with the last row would be
+    # added up anew for every row.
+    before = (Window.unboundedPreceding, -1)
+    block = Window.partitionBy("endpoint", "block")
+    failures = rows.withColumn("last", F.max(success).over(block.orderBy("at").rowsBetween(*before))).withColumn(
+        "next", F.min(success).over(block.orderBy(F.desc("at")).rowsBetween(*before))).where("failed")
 
     blocks = rows.groupBy("endpoint", "block").agg(F.min(success).alias("first_success"), F.max(success).alias("last_success"))
-    blocks_in_order = Window.partitionBy("endpoint").orderBy("block")
+    endpoint = Window.partitionBy("endpoint")
     carried = blocks.select(
-        "endpoint", "block", F.max("last_success").over(blocks_in_order.rowsBetween(*before)).alias("earlier"),
-        F.min("first_success").over(blocks_in_order.rowsBetween(*after)).alias("later"))
+        "endpoint", "block", F.max("last_success").over(endpoint.orderBy("block").rowsBetween(*before)).alias("earlier"),
+        F.min("first_success").over(endpoint.orderBy(F.desc("block")).rowsBetween(*before)).alias("later"))
     outages = failures.join(carried, ["endpoint", "block"]).groupBy("endpoint", F.coalesce("last", "earlier").alias("since")).agg(
         F.min("at").alias("first"), F.max("at.t").alias("end"), F.min(F.coalesce("next", "later")).alias("next"),
         F.count(F.lit(1)).alias("failures"))

@@ -193,3 +193,9 @@ def test_outages_match_a_plain_pass(spark):
     found = traffic.endpoint_outages(typed(spark, [line("10.0.0.1", t, e, code=c) for e, t, c in events]))
     found = found.withColumns({c: F.unix_seconds(c) - int(START.timestamp()) for c in ("started", "last_failure", "recovered")})
     assert sorted_rows(found) == sorted(map(tuple, want), key=repr)
+
+
+def test_outages_need_no_frame_to_the_last_row(spark):
+    """Such a frame is added up anew for every row, so a busy endpoint would take time by the square of its requests."""
+    found = traffic.endpoint_outages(typed(spark, [line("10.0.0.1", 0, "/down", code=500)]))
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
