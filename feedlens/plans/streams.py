@@ -26,6 +26,9 @@ from feedlens.streaming import archive, compaction, history, ingest, labels, rep
 PARTS = 4
 # Files of the landing folder per micro-batch, so one landed span gives several batches.
 FILES_PER_BATCH = 2
+# Micro-batches that a stream takes at most to catch up, however many files have landed. Each one
+# opens and commits the whole state, so their number must not grow with the log.
+CATCH_UP_BATCHES = 4
 
 
 class Replay:
@@ -55,6 +58,12 @@ def _root(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return (output_dir or new_run_dir(spark, job)).rstrip("/")
 
 
+def _files_per_batch(spark: SparkSession, folder: str) -> int:
+    """Files per micro-batch with which a stream over ``folder`` catches up in few batches."""
+    files = len(spark.read.schema("arrived_at TIMESTAMP").parquet(folder).inputFiles())
+    return max(FILES_PER_BATCH, -(-files // CATCH_UP_BATCHES))
+
+
 # --- access logs -------------------------------------------------------------------------
 
 def _log_replay(spark, data_dir, root, parts):
@@ -65,10 +74,14 @@ def _ingest_logs(spark: SparkSession, replay: Replay, root: str, count: int | No
     """Land more spans and let the ingest stream catch up with them."""
     replay.land(count)
     q = ingest.start_log_ingest(spark, replay.landing, f"{root}/typed", f"{root}/checkpoints/ingest", trigger,
-                                max_files=FILES_PER_BATCH)
+                                max_files=_files_per_batch(spark, replay.landing))
     runner.finish(q, trigger=trigger)
 
 
+def _typed_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.typed_log_stream(spark, f"{root}/typed", _files_per_batch(spark, f"{root}/typed"))
+
+
 def ingest_access_log(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                       parts: int = PARTS, trigger: dict | None = None) -> DataFrame:
     """Stream lines into the typed table and quarantine, stopping and restarting half-way."""
@@ -80,15 +93,18 @@ def ingest_access_log(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _running(spark: SparkSession, data_dir: str, output_dir: str | None, parts: int, job: str,
-             start: Callable[..., tuple], trigger: dict | None = None,
-             max_files: int | None = FILES_PER_BATCH) -> tuple[str, object]:
-    """Replay the log, ingest it, and run one report query over the typed stream."""
+             start: Callable[..., tuple], trigger: dict | None = None, at_once: bool = False) -> tuple[str, object]:
+    """Replay the log, ingest it, and run one report query over the typed stream.
+
+    With ``at_once`` a micro-batch takes all files that have come since the last one.
+    """
     root = _root(spark, output_dir, job)
     replay = _log_replay(spark, data_dir, root, parts)
     sink = None
     while not replay.done:
         _ingest_logs(spark, replay, root, replay.half())
-        q, sink = start(ingest.typed_log_stream(spark, f"{root}/typed", max_files), f"{root}/{job}", trigger=trigger)
+        typed = ingest.typed_log_stream(spark, f"{root}/typed") if at_once else _typed_stream(spark, root)
+        q, sink = start(typed, f"{root}/{job}", trigger=trigger)
         runner.finish(q, trigger=trigger)
     return root, sink
 
@@ -149,7 +165,7 @@ def _report_rounds(spark: SparkSession, data_dir: str, root: str, parts: int, ro
     report = reports.RunningLogReport(f"{root}/reports")
     for count in rounds:
         _ingest_logs(spark, replay, root, count)
-        queries = report.start(lambda: ingest.typed_log_stream(spark, f"{root}/typed", FILES_PER_BATCH), trigger)
+        queries = report.start(lambda: _typed_stream(spark, root), trigger)
         runner.finish(*queries, trigger=trigger)
     return report.result(spark)
 
@@ -175,7 +191,7 @@ def log_report_history(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The files of one ingested batch lie in no order of time, so a micro-batch takes them together.
     """
-    _, sink = _running(spark, data_dir, output_dir, parts, "log_report_history", history.start_report_history, trigger, max_files=None)
+    _, sink = _running(spark, data_dir, output_dir, parts, "log_report_history", history.start_report_history, trigger, at_once=True)
     return sink.result(spark)
 
 
@@ -189,7 +205,7 @@ def compact_report_tables(spark: SparkSession, data_dir: str, output_dir: str |
     tables = {}
     while not replay.done:
         _ingest_logs(spark, replay, root, replay.half())
-        running = [start(ingest.typed_log_stream(spark, f"{root}/typed", FILES_PER_BATCH), f"{root}/{name}", trigger=trigger)
+        running = [start(_typed_stream(spark, root), f"{root}/{name}", trigger=trigger)
                    for name, start in starts.items()]
         runner.finish(*[q for q, _ in running], trigger=trigger)
         tables = {name: sink.table for name, (_, sink) in zip(starts, running)}
@@ -280,7 +296,7 @@ def _feed_replay(spark, data_dir, root, parts):
 def _ingest_feed(spark: SparkSession, replay: Replay, root: str, count: int | None = None, trigger: dict | None = None) -> None:
     replay.land(count)
     q = ingest.start_feed_ingest(spark, replay.landing, f"{root}/typed", f"{root}/checkpoints/ingest", trigger,
-                                 max_files=FILES_PER_BATCH)
+                                 max_files=_files_per_batch(spark, replay.landing))
     runner.finish(q, trigger=trigger)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from feedlens.operators import feed as feed_ops
 from feedlens.operators import logs, posts as post_ops
 from feedlens.plans import feed as feed_jobs
@@ -62,3 +64,16 @@ def test_running_size_stats_on_odd_rows(spark, odd_dir, tmp_path):
     got = streams.running_size_stats(spark, odd_dir, output_dir=str(tmp_path / "s"))
     want = logs.content_size_stats(logs.parse_access_log(read_table(spark, odd_dir, "access_lines")))
     assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_micro_batches_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    # made-up requests, spread over 60 files
+    value = F.format_string('10.0.0.%d - - [14/May/2026:09:00:00 +0000] "GET /a HTTP/1.1" 200 5', F.col("id") % 7)
+    lines = spark.range(1200).select(F.col("id").alias("line_id"), F.timestamp_seconds(F.col("id")).alias("arrived_at"), value.alias("value"))
+    lines.repartition(60).write.parquet(str(tmp_path / "data/access_lines.parquet"))
+    root = tmp_path / "out"
+    got = streams.running_client_counts(spark, str(tmp_path / "data"), output_dir=str(root))
+    assert sorted_rows(got) == [(f"10.0.0.{i}", 172 if i < 3 else 171) for i in range(7)]
+    for checkpoint in ("checkpoints/ingest", "running_client_counts/checkpoint"):
+        batches = [f for f in (root / checkpoint / "commits").iterdir() if f.name.isdigit()]
+        assert 2 < len(batches) <= 2 * streams.CATCH_UP_BATCHES, checkpoint
