@@ -8,7 +8,7 @@ the whole sets only if it passes all three.
 
 Steps:
 
-1. Count in how many documents each shingle occurs, in a table of a few bits for each shingle.
+1. Count in how many documents each shingle occurs, in tables that grow with the corpus.
 2. Fingerprint each set, so that equal sets are one class from here on, and keep the rarest-first
    prefix. Shingles of one document alone are left out of it; most documents then have no prefix.
 3. Compare every class with the centre of each of its prefix shingles. A group of thousands of
