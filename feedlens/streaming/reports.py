@@ -82,11 +82,15 @@ class CodeCountsSink:
         self.cap = cap
 
     def __call__(self, state: DataFrame, batch_id: int) -> None:
-        if state.isEmpty():
-            return
-        if self.table is not None:
-            self.table.update(state, batch_id)
-        self.published.write(logs.cap_codes(state, self.cap), batch_id)
+        state = state.persist()
+        try:
+            if state.isEmpty():
+                return
+            if self.table is not None:
+                self.table.update(state, batch_id)
+            self.published.write(logs.cap_codes(state, self.cap), batch_id)
+        finally:
+            state.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.published.latest(spark)
@@ -174,15 +178,14 @@ def start_size_stats(typed: DataFrame, root: str, trigger: dict | None = None) -
         F.count(F.lit(1)).alias("requests"), F.sum(size).alias("total_size"),
         F.min(size).alias("min_size"), F.max(size).alias("max_size"),
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(sink)
-    return runner.start(writer, f"{root}/checkpoint", "running_size_stats", trigger), sink
+    return runner.start_totals(agg, "update", sink, f"{root}/checkpoint", "running_size_stats", trigger), sink
 
 
 def start_code_counts(typed: DataFrame, root: str, trigger: dict | None = None,
                       keep_table: bool = False) -> tuple[StreamingQuery, CodeCountsSink]:
     sink = CodeCountsSink(root, keep_table=keep_table)
-    writer = _count(typed, "response_code").writeStream.outputMode("complete").foreachBatch(sink)
-    return runner.start(writer, f"{root}/checkpoint", "running_code_counts", trigger), sink
+    counts = _count(typed, "response_code")
+    return runner.start_totals(counts, "complete", sink, f"{root}/checkpoint", "running_code_counts", trigger), sink
 
 
 def start_client_counts(typed: DataFrame, root: str, trigger: dict | None = None,
@@ -190,9 +193,8 @@ def start_client_counts(typed: DataFrame, root: str, trigger: dict | None = None
     """Per-address totals upserted into ``root/table``; with ``frequent`` also the report."""
     sink = KeyedTotalsSink(root, "ip_address", CLIENT_COUNTS_SCHEMA,
                            frequent_merge() if frequent else None, keep_table)
-    writer = _count(typed, "ip_address").writeStream.outputMode("update").foreachBatch(sink)
     name = "running_frequent_clients" if frequent else "running_client_counts"
-    return runner.start(writer, f"{root}/checkpoint", name, trigger), sink
+    return runner.start_totals(_count(typed, "ip_address"), "update", sink, f"{root}/checkpoint", name, trigger), sink
 
 
 def start_endpoint_counts(typed: DataFrame, root: str, trigger: dict | None = None,
@@ -200,9 +202,8 @@ def start_endpoint_counts(typed: DataFrame, root: str, trigger: dict | None = No
     """Per-endpoint totals upserted into ``root/table``; with ``top`` also the top ten."""
     sink = KeyedTotalsSink(root, "endpoint", ENDPOINT_COUNTS_SCHEMA,
                            top_merge("endpoint") if top else None, keep_table)
-    writer = _count(typed, "endpoint").writeStream.outputMode("update").foreachBatch(sink)
     name = "running_top_endpoints" if top else "running_endpoint_counts"
-    return runner.start(writer, f"{root}/checkpoint", name, trigger), sink
+    return runner.start_totals(_count(typed, "endpoint"), "update", sink, f"{root}/checkpoint", name, trigger), sink
 
 
 class RunningLogReport:

@@ -155,8 +155,7 @@ def start_trending(posts: DataFrame, time_col: str, root: str, trigger: dict | N
     """Start the exact windowed hashtag counts and their per-window top ten."""
     sink = WindowTopSink(root, delay_seconds=delay_seconds, keep_counts=keep_counts, rank=rank)
     counts = windowed_counts(tag_occurrences(posts, time_col, keywords), time_col, delay)
-    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
-    return runner.start(writer, f"{root}/checkpoint", name, trigger), sink
+    return runner.start_totals(counts, "update", sink, f"{root}/checkpoint", name, trigger), sink
 
 
 # --- bounded per-window state -----------------------------------------------------------

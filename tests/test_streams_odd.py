@@ -13,7 +13,7 @@ from feedlens.plans import logs as log_jobs
 from feedlens.plans import streams
 from feedlens.sources import read_table
 from feedlens.sources.tables import POSTS_SCHEMA
-from feedlens.streaming import trends
+from feedlens.streaming import runner, trends
 from tests.conftest import sorted_rows
 
 
@@ -77,3 +77,21 @@ def test_micro_batches_do_not_grow_with_the_number_of_files(spark, tmp_path):
     for checkpoint in ("checkpoints/ingest", "running_client_counts/checkpoint"):
         batches = [f for f in (root / checkpoint / "commits").iterdir() if f.name.isdigit()]
         assert 2 < len(batches) <= 2 * streams.CATCH_UP_BATCHES, checkpoint
+
+
+def test_kept_totals_do_not_take_all_shuffle_partitions(spark, tmp_path):
+    # made-up requests; each task that keeps totals reports on every partition of them
+    value = F.format_string('10.0.0.%d - - [14/May/2026:09:00:00 +0000] "GET /a HTTP/1.1" 200 5', F.col("id") % 7)
+    lines = spark.range(70).select(F.col("id").alias("line_id"), F.timestamp_seconds(F.col("id")).alias("arrived_at"), value.alias("value"))
+    lines.write.parquet(str(tmp_path / "data/access_lines.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    most = max(runner.STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 60))
+    try:
+        got = streams.running_client_counts(spark, str(tmp_path / "data"), output_dir=str(tmp_path / "out"), parts=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 60)
+        assert sorted_rows(got) == [(f"10.0.0.{i}", 10) for i in range(7)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [f for f in (tmp_path / "out/running_client_counts/checkpoint/state/0").iterdir() if f.name.isdigit()]
+    assert len(partitions) == most
