@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.contamination import benchmark_copies
-from feedlens.llm.graph import stored
+from feedlens.llm.graph import small_batches, stored
 from feedlens.llm.language import identify_languages, language_model
 from feedlens.llm.mixing import mix_documents
 from feedlens.llm.ngram_join import similar_groups
@@ -86,5 +86,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        kept = stage(spark, docs, data_dir)
+        with small_batches(spark):
+            docs = stored(kept, name)
     return docs

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.graph import stored
+from feedlens.llm.graph import small_batches, stored
 from feedlens.llm.tokens import ALPHANUMERIC, frees_memory, list_column, ngrams, text_slices, words
 from feedlens.sources.tables import table_path
 
@@ -219,7 +219,8 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, score: float = SCORE, si
         rows = described.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         if rows:
             index = spark.sparkContext.broadcast(ItemIndex([(r[0], np.array(r[1], dtype=np.int64).view(np.uint64)) for r in rows], score))
-            found = found.unionByName(stored(kept.mapInArrow(_finder(index, score), schema), "copies"))
+            with small_batches(spark):
+                found = found.unionByName(stored(kept.mapInArrow(_finder(index, score), schema), "copies"))
             index.unpersist()
     best = F.max_by(F.struct("start_word", "end_word"), F.struct("score", -F.col("start_word")))
     return found.groupBy("doc_id", "item_id").agg(

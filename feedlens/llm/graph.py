@@ -1,12 +1,34 @@
-"""Connected components and scratch tables shared by the near-duplicate operators."""
+"""Connected components, scratch tables and batch sizes shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.session import new_run_dir
 
+#: Bytes of a batch of texts that Spark hands to Python.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside hand rows to Python functions in batches of about 4 MB.
+
+    Spark's default is 64 MB. Each running task holds a batch in the JVM and again in its Python worker,
+    and much of that memory stays with the executor afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage."""

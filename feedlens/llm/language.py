@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from feedlens.llm.folds import fold
+from feedlens.llm.graph import small_batches
 from feedlens.llm.tokens import frees_memory, text_bytes, text_slices
 from feedlens.sources.tables import table_path
 
@@ -65,8 +66,9 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(FEATURES + 1)), pa.array(np.append(total, rows))], ["feature", "documents"])
 
-    found = docs.select("text").mapInArrow(seen, "feature long, documents long").groupBy("feature").agg(
-        F.sum("documents")).collect()
+    with small_batches(docs.sparkSession):
+        found = docs.select("text").mapInArrow(seen, "feature long, documents long").groupBy("feature").agg(
+            F.sum("documents")).collect()
     total = np.zeros(FEATURES + 1)
     for feature, documents in found:
         total[feature] = documents
@@ -134,7 +136,8 @@ def train_language_model(labelled: DataFrame, idf: np.ndarray, most: int = TRAIN
         yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], ["model"])
 
     one_task = sample.select("at", "text", "lang").repartition(1).sortWithinPartitions("at", "text")
-    fitted = one_task.mapInArrow(fit, "model binary").collect()
+    with small_batches(labelled.sparkSession):
+        fitted = one_task.mapInArrow(fit, "model binary").collect()
     if not fitted:
         return None
     with np.load(io.BytesIO(bytes(fitted[0][0]))) as found:

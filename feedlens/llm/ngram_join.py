@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.graph import components, stored
+from feedlens.llm.graph import components, small_batches, stored
 from feedlens.llm.tokens import SPACED, frees_memory, list_column, mix, ngrams, text_slices, words
 from feedlens.sources.tables import table_path
 
@@ -150,7 +150,9 @@ def _document_counts(docs: DataFrame, size: int) -> _Sharing:
     counted = (docs.select("text").mapInArrow(split, "part int, gaps binary").repartition(_TASKS, "part")
                .sortWithinPartitions("part").mapInArrow(count, "part int, repeated binary, levels binary"))
     repeated, levels = bytearray(parts * slots_each // 8), bytearray(parts * levels_each)
-    for part, bits, level in counted.collect():
+    with small_batches(docs.sparkSession):
+        summaries = counted.collect()
+    for part, bits, level in summaries:
         repeated[part * slots_each // 8 : (part + 1) * slots_each // 8] = bits
         levels[part * levels_each : (part + 1) * levels_each] = zlib.decompress(level)
     return _Sharing(bytes(repeated), bytes(levels))
@@ -195,9 +197,10 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
                     ["doc_id", "set_id", "n", "common", "central", "cells", "prefix", "shingles"])
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(kept.mapInArrow(
-        describe, "doc_id long, set_id long, n long, common long, central double, cells array<int>, "
-                  "prefix array<long>, shingles array<long>"), "shingles")
+    with small_batches(docs.sparkSession):
+        described = stored(kept.mapInArrow(
+            describe, "doc_id long, set_id long, n long, common long, central double, cells array<int>, "
+                      "prefix array<long>, shingles array<long>"), "shingles")
     sharing.unpersist()
     return described
 

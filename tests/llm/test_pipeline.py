@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from feedlens.llm import captures, language
+from feedlens.llm import captures, language, ngram_join
 
 COLUMNS = "doc_id long, text string, lang string, source string, score string, _letters string, row string, key string"
 
@@ -81,3 +83,23 @@ def test_all_stages(spark, data_root):
     rows = mixed.collect()
     assert 0 < len(rows) <= docs.count() and len({r.doc_id for r in rows}) == len(rows)
     assert all(0 < r.taken <= 3 * r.size and r.size == len(r.text.split()) for r in rows)
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def checked(run):
+        def wrapped(batches):
+            def small():
+                for batch in batches:
+                    assert batch.nbytes < 8 << 20
+                    yield batch
+
+            return run(small())
+
+        return wrapped
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(ngram_join, "frees_memory", checked)
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.concat("id", F.repeat(F.lit(" word"), F.lit(1000))).alias("text"))
+    assert ngram_join.shingle_sets(docs).where("n = 2").count() == 4000
+    assert spark.conf.get(setting) == before
