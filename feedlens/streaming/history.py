@@ -5,11 +5,12 @@ the four running reports are published over all lines so far. A live stream runs
 timer, so a micro-batch holds about one slot; one that catches up holds many, and all their reports
 are published at once.
 
-A micro-batch first counts its lines per slot and key. All-time totals come from the stored totals of
-the keys that it changes. A report then follows from the one before and the changed keys: counts
-only grow, so a key outside a capped report that did not change stays outside. Each slot therefore
-needs at most as many changed keys as the report has rows, and the chain from slot to slot works on
-those few.
+A micro-batch first counts its lines per slot and key and stores these counts, so that the lines are
+read once. All-time totals come from the stored totals of the keys that it changes. A report then
+follows from the one before and the changed keys: counts only grow, so a key outside a capped report
+that did not change stays outside. Each slot therefore needs at most as many changed keys as the
+report has rows, and the chain from slot to slot works on those few. Keys that the last report rules
+out, or that stay too rare, are left out before the totals are followed from slot to slot.
 
 A slot whose lines spread over two micro-batches is published by both, and readers see the later
 one. Lines that arrive after their slot was followed by another count in the latest slot published.
@@ -43,6 +44,7 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 TOTALS_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[1:])
+COUNTS_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField(c, T.LongType()) for c in ("sum", "min", "max")])
 
 #: Rows kept of each report. Top endpoints have the largest totals, the others the smallest keys.
 _ROWS = {"code": logs.CODE_REPORT_CAP, "frequent_client": logs.CLIENT_REPORT_CAP, "top_endpoint": logs.TOP_ENDPOINTS}
@@ -54,21 +56,39 @@ def slot_end(time: Column) -> Column:
 
 
 def slot_counts(typed: DataFrame, latest: datetime | None = None) -> DataFrame:
-    """published_at, report, item and value: each slot's requests per code, client and endpoint, and its sizes.
+    """Each slot's requests per code, client and endpoint as ``value``; codes also have the sum, min and max of their sizes.
 
     Lines of slots before ``latest`` count there.
     """
     keys = {"code": F.col("response_code").cast("string"), "frequent_client": F.col("ip_address"), "top_endpoint": F.col("endpoint")}
     size, at = F.col("content_size"), slot_end(F.col("arrived_at"))
-    rows = typed.select(at.alias("published_at") if latest is None else F.greatest(at, F.lit(latest)).alias("published_at"), size,
-                        F.explode(F.array(*[F.struct(F.lit(r).alias("report"), k.alias("item")) for r, k in keys.items()])).alias("k"))
-    counted = rows.groupBy("published_at", "k.report", "k.item").agg(
-        F.count(F.lit(1)).alias("count"), F.sum(size).alias("sum"), F.min(size).alias("min"), F.max(size).alias("max"))
-    counted = counted.select("published_at", "report", "item", F.col("count").alias("value"), F.struct("count", "sum", "min", "max").alias("s"))
-    sizes = counted.where("report = 'code'").groupBy("published_at").agg(
-        F.sum("s.count").alias("count"), F.sum("s.sum").alias("sum"), F.min("s.min").alias("min"), F.max("s.max").alias("max"))
-    sizes = sizes.unpivot("published_at", ["count", "sum", "min", "max"], "item", "value").withColumn("report", F.lit("size"))
-    return counted.drop("s").unionByName(sizes)
+    items = [F.struct(F.lit(r).alias("report"), k.alias("item"), (size if r == "code" else F.lit(None).cast("long")).alias("size"))
+             for r, k in keys.items()]
+    rows = typed.select(at.alias("published_at") if latest is None else F.greatest(at, F.lit(latest)).alias("published_at"),
+                        F.explode(F.array(*items)).alias("k"))
+    return rows.groupBy("published_at", "k.report", "k.item").agg(
+        F.count(F.lit(1)).alias("value"), F.sum("k.size").alias("sum"), F.min("k.size").alias("min"), F.max("k.size").alias("max"))
+
+
+def _slot_sizes(counts: DataFrame) -> DataFrame:
+    """The size statistics of each slot, as rows of the report 'size'."""
+    sizes = counts.where("report = 'code'").groupBy("published_at").agg(
+        F.sum("value").alias("count"), F.sum("sum").alias("sum"), F.min("min").alias("min"), F.max("max").alias("max"))
+    return sizes.unpivot("published_at", ["count", "sum", "min", "max"], "item", "value").withColumn("report", F.lit("size"))
+
+
+def _able(totals: DataFrame, last: DataFrame) -> DataFrame:
+    """The keys that can still enter a report after ``last``, by their totals at the end of the micro-batch.
+
+    The least total of a full top list only rises, and the last address of a full client list only falls.
+    """
+    full = {r.report: r for r in last.groupBy("report").agg(
+        F.count("*").alias("rows"), F.min("value").alias("least"), F.max("item").alias("final")).collect() if r.rows == _ROWS.get(r.report)}
+    client = F.col("value") > logs.FREQUENT_THRESHOLD
+    if "frequent_client" in full:
+        client &= F.col("item") <= full["frequent_client"].final
+    endpoint = F.col("value") >= (full["top_endpoint"].least if "top_endpoint" in full else 0)
+    return totals.where(F.when(F.col("report") == "frequent_client", client).when(F.col("report") == "top_endpoint", endpoint).otherwise(True))
 
 
 def _leading(totals: DataFrame) -> DataFrame:
@@ -112,35 +132,38 @@ class ReportHistorySink:
         self.published = BatchFolders(f"{root}/published", HISTORY_SCHEMA)
         self.last = BatchFolders(f"{root}/last", HISTORY_SCHEMA)
         self.totals = TotalsTable(f"{root}/totals", ["report", "item"], TOTALS_SCHEMA)
+        self.counts = BatchFolders(f"{root}/counts", COUNTS_SCHEMA)
 
     def __call__(self, typed: DataFrame, batch_id: int) -> None:
         spark = typed.sparkSession
         last = self.last.read(spark, batch_id - 1)
         latest = last.agg(F.max("published_at")).head()[0]
-        counts = slot_counts(typed, latest).persist()
-        try:
-            if counts.isEmpty():
-                self.totals.update(counts, batch_id)
-                self.last.write(last, batch_id)
-                return
-            before = self.totals.as_of(spark, batch_id - 1).withColumnRenamed("value", "before")
-            so_far = F.sum("value").over(Window.partitionBy("report", "item").orderBy("published_at"))
-            totals = counts.where("report != 'size'").withColumn("value", so_far).join(before, ["report", "item"], "left").select(
-                "published_at", "report", "item", (F.col("value") + F.coalesce("before", F.lit(0))).alias("value")).persist()
-            self.totals.update(totals.groupBy("report", "item").agg(F.max("value").alias("value")), batch_id)
-
-            # a report without a changed key is published again as it was
-            slots = counts.where("report = 'size' and item = 'count'").select(
-                "published_at", F.explode(F.array(*[F.lit(r) for r in _ROWS])).alias("report"),
-                F.lit(None).cast("string").alias("item"), F.lit(0).cast("long").alias("value"))
-            rows = last.withColumn("published_at", F.lit(None).cast("timestamp")).unionByName(slots).unionByName(
-                counts.where("report = 'size'")).unionByName(_leading(totals))
-            self.published.write(rows.groupBy("report").applyInPandas(_follow, HISTORY_SCHEMA), batch_id)
-            totals.unpersist()
-            done = self.published.read(spark, batch_id)
-            self.last.write(done.where(F.col("published_at") == F.lit(done.agg(F.max("published_at")).head()[0])), batch_id)
-        finally:
-            counts.unpersist()
+        # only this micro-batch needs its counts, so the next one takes their folder
+        self.counts.write(slot_counts(typed, latest), 0)
+        counts = self.counts.read(spark, 0)
+        before = self.totals.as_of(spark, batch_id - 1).withColumnRenamed("value", "before")
+        added = counts.groupBy("report", "item").agg(F.sum("value").alias("value")).join(before, ["report", "item"], "left")
+        self.totals.update(added.withColumn("value", F.col("value") + F.coalesce("before", F.lit(0))), batch_id)
+        if counts.isEmpty():
+            self.last.write(last, batch_id)
+            return
+
+        # a key's total at the end of a slot is its latest total without what later slots add
+        later = Window.partitionBy("report", "item").orderBy(F.desc("published_at")).rowsBetween(Window.unboundedPreceding, -1)
+        latest_totals = _able(self.totals.as_of(spark, batch_id), last).withColumnRenamed("value", "total")
+        totals = counts.join(latest_totals, ["report", "item"]).select(
+            "published_at", "report", "item", (F.col("total") - F.coalesce(F.sum("value").over(later), F.lit(0))).alias("value"))
+
+        # a report without a changed key is published again as it was
+        sizes = _slot_sizes(counts)
+        slots = sizes.where("item = 'count'").select(
+            "published_at", F.explode(F.array(*[F.lit(r) for r in _ROWS])).alias("report"),
+            F.lit(None).cast("string").alias("item"), F.lit(0).cast("long").alias("value"))
+        rows = last.withColumn("published_at", F.lit(None).cast("timestamp")).unionByName(slots).unionByName(
+            sizes).unionByName(_leading(totals))
+        self.published.write(rows.groupBy("report").applyInPandas(_follow, HISTORY_SCHEMA), batch_id)
+        done = self.published.read(spark, batch_id)
+        self.last.write(done.where(F.col("published_at") == F.lit(done.agg(F.max("published_at")).head()[0])), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """published_at, report, item and value of every publication."""

@@ -55,7 +55,9 @@ class TotalsTable:
         since = max(bases, default=-1)
         changes = self._read(spark, "changes", self.stored).where(F.col("version") > since)
         if version is not None:
-            changes = changes.where(F.col("version") <= version)
+            # the folder that the next micro-batch takes must not be read: it may be replaced meanwhile
+            slots = {v % (2 * self.every) for v in range(since + 1, version + 1)}
+            changes = changes.where((F.col("version") <= version) & F.col("slot").isin(*slots))
         rows = changes
         if bases:
             rows = rows.unionByName(self._read(spark, "base", self.stored).where(F.col("slot") == bases[since]))

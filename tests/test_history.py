@@ -112,6 +112,25 @@ def test_history_on_a_timer_with_interruptions(spark, tmp_path):
     assert published(spark, sink) == reports_at(spark, rows)
 
 
+def test_history_reads_each_line_once_in_many_batches(spark, tmp_path):
+    """Also after all folders of the stored totals have been taken once, and with full reports."""
+    rows = [(START + dt.timedelta(seconds=i // 120), 100 + i % 130, f"10.0.{i % 12}.{(7 * i) % 13}", f"/page/{i * i % 41}", i) for i in range(3000)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    sink = history.ReportHistorySink(str(tmp_path / "run"))
+    sink.totals = TotalsTable(str(tmp_path / "totals"), ["report", "item"], history.TOTALS_SCHEMA, every=2)
+    for batch in range(5):
+        typed = spark.createDataFrame(rows[600 * batch : 600 * (batch + 1)], TYPED)
+        sink(typed.mapInArrow(watched, TYPED), batch)
+    assert seen.value == len(rows)
+    assert published(spark, sink) == reports_at(spark, rows)
+
+
 def test_history_ends_with_the_batch_report(spark, odd_dir):
     found = streams.log_report_history(spark, odd_dir)
     last = found.where(F.col("published_at") == F.lit(found.agg(F.max("published_at")).head()[0])).select("report", "item", "value")
